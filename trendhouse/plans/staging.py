@@ -41,9 +41,10 @@ def require_category_lists(raw: DataFrame, lists: DataFrame) -> None:
         raise MissingCategoryList(f"no category list for countries: {names}")
 
 
-def typed_fields(raw: DataFrame) -> DataFrame:
+def typed_fields(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Tag records with file, drop date and country; clean and convert fields."""
     cleaned = raw.select(
+        *keep,
         F.col("file_name").alias("source_file"),
         F.col("line_no").cast("bigint").alias("source_row"),
         snapshot_date_of_file("file_name").alias("snapshot_date"),
@@ -63,15 +64,18 @@ def typed_fields(raw: DataFrame) -> DataFrame:
     return cleaned.withColumns({**values, BAD_FIELDS: bad})
 
 
-def stage_rows(raw: DataFrame, lists: DataFrame) -> DataFrame:
-    """Staged rows with ``bad_fields``; the category name comes from the row's own country list."""
-    typed = typed_fields(raw)
+def stage_rows(raw: DataFrame, lists: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Staged rows with ``bad_fields``; the category name comes from the row's own country list.
+
+    ``keep`` names raw columns carried through unchanged (such as ``file_modified``).
+    """
+    typed = typed_fields(raw, keep)
     names = bounded_broadcast(category_names(lists))
     labelled = typed.join(
         names, (typed.country_code == names.list_country) & (typed.category_id == names.category_id),
         "left")
     return labelled.select(*[typed[c] if c != "category_name" else names.category_name
-                             for c in STAGED_COLUMNS], typed[BAD_FIELDS])
+                             for c in STAGED_COLUMNS], typed[BAD_FIELDS], *[typed[c] for c in keep])
 
 
 def staged_view(staged: DataFrame) -> DataFrame:
