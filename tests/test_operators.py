@@ -1,0 +1,36 @@
+"""Generic operators on hand-built rows."""
+
+import pytest
+
+from trendhouse.operators.dedup import first_per_key
+from trendhouse.operators.joins import anti_join
+from trendhouse.operators.keys import number_by_key
+
+
+def test_first_per_key_keeps_one_whole_row(spark):
+    rows = spark.createDataFrame(
+        [("k", 2, "b", 20), ("k", 1, "a", None), ("k", 3, "c", 30), ("j", 1, "z", 5), (None, 0, "n", 0)],
+        "key string, pos int, title string, views int")
+    got = {r.key: (r.pos, r.title, r.views) for r in first_per_key(rows, ["key"], ["pos"]).collect()}
+    assert got == {"k": (1, "a", None), "j": (1, "z", 5), None: (0, "n", 0)}
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_surrogate_keys_are_dense_and_ordered(spark, partitions):
+    names = ["b", "a", "Ab", " ab", "é", "z", "ab", "日本", "B"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    keyed = number_by_key(df, "name", "sk", 100, partitions=partitions).collect()
+    got = sorted((r.sk, r.name) for r in keyed)
+    want = list(zip(range(101, 101 + len(names)), sorted(names)))
+    assert got == want
+
+
+def test_surrogate_keys_on_empty_input(spark):
+    df = spark.createDataFrame([], "name string")
+    assert number_by_key(df, "name", "sk", 5).count() == 0
+
+
+def test_anti_join_drops_null_and_stored_keys(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k int, v string")
+    stored = spark.createDataFrame([(2,), (None,)], "k int")
+    assert sorted(r.k for r in anti_join(rows, stored, ["k"]).collect()) == [1]

@@ -74,3 +74,9 @@ def video_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = common.stored_tables(spark, data_dir)["dim_channel"]
     return reports.channel_title_variants(common.raw_rows(spark, data_dir), stored)
+
+
+def category_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested categories, learned from named rows, for videos with an unlisted or missing category."""
+    from trendhouse.plans.category_model import suggest_categories
+    return suggest_categories(common.batch(spark, data_dir).accepted)

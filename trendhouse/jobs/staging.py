@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from trendhouse.functions.text import country_of_file, parse_trending_date, snapshot_date_of_file
 from trendhouse.jobs import common
+from trendhouse.operators.materialize import materialize
 from trendhouse.plans import reports
 from trendhouse.plans.quality import file_quarantine as quarantine_plan
 from trendhouse.plans.quality import missing_value_counts
@@ -59,7 +60,7 @@ def publish_snapshot(staged: DataFrame, run_date: str | dt.date, destination: st
     Same date-and-country partitions at the destination are replaced; other
     dates stay.  A date with no snapshot writes nothing.
     """
-    selected = select_snapshot(staged, run_date).checkpoint(eager=True)
+    selected = materialize(select_snapshot(staged, run_date), "selected")
     if not selected.isEmpty():
         write_snapshot(selected, destination)
     return selected.groupBy("country_code").agg(F.count(F.lit(1)).alias("rows"))

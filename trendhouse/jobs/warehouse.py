@@ -309,7 +309,7 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.seed({"fact_views": b.stored["fact_views"]})
     for _ in range(2):
         stored = wh.read("fact_views")
-        wh.append("fact_views", model.new_facts(b.fact_candidates, stored).checkpoint(eager=True))
+        wh.append("fact_views", model.new_facts(b.fact_candidates, stored))
     return wh.read("fact_views")
 
 

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendhouse.operators.materialize import materialize
 from trendhouse.plans import model
 from trendhouse.plans.quality import accepted_rows, file_quarantine
 from trendhouse.schemas import LOAD_ORDER, REPORT, TABLES
@@ -27,8 +28,8 @@ class LoadBatch:
 
     def __init__(self, staged: DataFrame, stored: dict[str, DataFrame],
                  loaded_at: dt.datetime = model.DEFAULT_LOADED_AT, gate: str = "batch",
-                 fact_key: list[str] | None = None, materialize: bool = True):
-        self.staged = staged.checkpoint(eager=True) if materialize else staged
+                 fact_key: list[str] | None = None, copy_staged: bool = True):
+        self.staged = materialize(staged, "staged") if copy_staged else staged
         self.stored = {t: model.conform(t, stored[t]) for t in LOAD_ORDER}
         self.loaded_at = loaded_at
         self.gate = gate
@@ -102,8 +103,8 @@ def load_dimensions(staged: DataFrame, wh: Warehouse, loaded_at: dt.datetime = m
                     quarantine: DataFrame | None = None) -> tuple[list[tuple[str, int, int]], DataFrame, DataFrame]:
     """Append new channels, categories, videos and dates; parents first, each re-read after writing."""
     if accepted is None:
-        quarantine = file_quarantine(staged).checkpoint(eager=True)
-        accepted = accepted_rows(staged, quarantine).checkpoint(eager=True)
+        quarantine = materialize(file_quarantine(staged), "quarantine")
+        accepted = materialize(accepted_rows(staged, quarantine), "accepted")
     counts = []
     before_categories = wh.read("dim_category")
 
@@ -140,18 +141,18 @@ def load_facts(accepted: DataFrame, wh: Warehouse,
     fact_key = fact_key or model.FACT_KEY
     complete = model.complete_rows(accepted, wh.read("dim_video"))
     dates = wh.read("dim_time").select("trending_date")
-    fk_rejected = (complete.join(dates, "trending_date", "left_anti")
-                   .groupBy("source_file").agg(F.count(F.lit(1)).alias("orphan_rows"))
-                   .checkpoint(eager=True))
+    fk_rejected = materialize(complete.join(dates, "trending_date", "left_anti")
+                              .groupBy("source_file").agg(F.count(F.lit(1)).alias("orphan_rows")),
+                              "fk-rejected")
     complete = complete.join(fk_rejected.select("source_file"), "source_file", "left_anti")
-    candidates = model.fact_candidates(complete, fact_key).checkpoint(eager=True)
+    candidates = materialize(model.fact_candidates(complete, fact_key), "candidates")
     stored = wh.read("fact_views")
     low, high = candidates.agg(F.min("trending_date"), F.max("trending_date")).first()
     if low is not None:
         stored = stored.where(F.col("trending_date").between(low, high))
     new = model.new_facts(candidates, stored, fact_key)
     before = wh.count("fact_views")
-    added = wh.append("fact_views", new.checkpoint(eager=True))
+    added = wh.append("fact_views", new)
     return ("fact_views", before, added), fk_rejected
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from trendhouse.operators.materialize import materialize
 from trendhouse.plans.staging import require_category_lists, stage_rows
 from trendhouse.schemas import STAGED_STORED
 from trendhouse.sources.landing import as_raw_rows, decode_files, read_records
@@ -30,7 +31,7 @@ def start_extract(spark: SparkSession, landing: str, lists: DataFrame, staged_pa
                   checkpoint: str, files_per_batch: int = 50,
                   available_now: bool = False) -> StreamingQuery:
     """Start staging files landing in ``landing`` into ``staged_path``."""
-    lists = lists.checkpoint(eager=True)
+    lists = materialize(lists, "category-lists")
     stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.csv")
               .option("maxFilesPerTrigger", files_per_batch).load(landing))
 

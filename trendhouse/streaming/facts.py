@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from trendhouse.operators.dedup import first_per_key
 from trendhouse.operators.joins import anti_join
+from trendhouse.operators.materialize import materialize
 from trendhouse.plans import model
 from trendhouse.plans.quality import accepted_rows, file_quarantine
 from trendhouse.plans.staging import stage_rows
@@ -49,16 +50,16 @@ def start_fact_load(spark: SparkSession, source: str, lists: DataFrame, videos:
     ``videos`` (video_id, video_sk) is the fixed video dimension and
     ``stored_facts`` the fact table whose keys are never written again.
     """
-    lists = lists.checkpoint(eager=True)
-    lookup = model.video_lookup(videos).checkpoint(eager=True)
-    stored_keys = stored_facts.select(*model.FACT_KEY).checkpoint(eager=True)
+    lists = materialize(lists, "category-lists")
+    lookup = materialize(model.video_lookup(videos), "video-lookup")
+    stored_keys = materialize(stored_facts.select(*model.FACT_KEY), "stored-keys")
 
     def load_batch(raw: DataFrame, batch_id: int) -> None:
         staged = stage_rows(raw, lists, keep=("file_modified",))
         accepted = accepted_rows(staged, file_quarantine(staged))
         complete = model.complete_rows(accepted, lookup)
-        first = first_per_key(complete, model.FACT_KEY, ARRIVAL_ORDER,
-                                    model.MEASURES + ["country_code"]).checkpoint(eager=True)
+        first = materialize(first_per_key(complete, model.FACT_KEY, ARRIVAL_ORDER,
+                                          model.MEASURES + ["country_code"]), "stream-candidates")
         earlier = read_sink(spark, sink).where(F.col("batch") < batch_id).select(*model.FACT_KEY)
         low, high = first.agg(F.min("trending_date"), F.max("trending_date")).first()
         seen = stored_keys.unionByName(earlier)
