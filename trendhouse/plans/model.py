@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trendhouse.functions.text import iso_to_utc, parse_trending_date, weekday_name
 from trendhouse.operators.dedup import first_per_key
-from trendhouse.operators.joins import anti_join, bounded_broadcast
+from trendhouse.operators.joins import anti_join
 from trendhouse.operators.keys import max_key, number_by_key
 from trendhouse.schemas import SOURCE_ORDER, TABLES
 
@@ -70,9 +70,13 @@ def named_category_ids(accepted: DataFrame) -> DataFrame:
 
 
 def gate_batch(accepted: DataFrame, known_categories: DataFrame) -> DataFrame:
-    """Rows whose category is stored or named anywhere in the batch (``known_categories``)."""
+    """Rows whose category is stored or named anywhere in the batch (``known_categories``).
+
+    Lookup sides here are small dimensions; adaptive execution broadcasts them
+    once their measured shuffle size is under its threshold, else they shuffle.
+    """
     known = known_categories.select(F.col("category_id").cast("int").alias("category_id")).distinct()
-    return accepted.join(bounded_broadcast(known), "category_id", "left_semi")
+    return accepted.join(known, "category_id", "left_semi")
 
 
 def gate_arrival(accepted: DataFrame, stored_categories: DataFrame) -> DataFrame:
@@ -87,8 +91,8 @@ def gate_arrival(accepted: DataFrame, stored_categories: DataFrame) -> DataFrame
                    .groupBy("category_id").agg(F.min(file_pos).alias("_first_file")))
     stored = (stored_categories.select(F.col("category_id").cast("int").alias("category_id"))
               .distinct().withColumn("_stored", F.lit(True)))
-    rows = (accepted.join(bounded_broadcast(first_named), "category_id", "left")
-            .join(bounded_broadcast(stored), "category_id", "left"))
+    rows = (accepted.join(first_named, "category_id", "left")
+            .join(stored, "category_id", "left"))
     passes = F.coalesce(F.col("_stored"), F.lit(False)) | (
         F.col("_first_file").isNotNull() & (file_pos >= F.col("_first_file")))
     return rows.where(passes).drop("_first_file", "_stored")
@@ -107,8 +111,7 @@ def new_videos(passing: DataFrame, stored: DataFrame, channels: DataFrame) -> Da
     """New videos keyed above the stored maximum by video id order, linked to channels."""
     rows = new_video_rows(passing, stored)
     keyed = number_by_key(rows, "video_id", "video_sk", max_key(stored, "video_sk"))
-    lookup = bounded_broadcast(channels.where(F.col("channel_title").isNotNull())
-                               .select("channel_title", "channel_id"))
+    lookup = channels.where(F.col("channel_title").isNotNull()).select("channel_title", "channel_id")
     linked = keyed.join(lookup, "channel_title", "left")
     return conform("dim_video", linked.withColumn("publish_time", iso_to_utc("publish_time")))
 

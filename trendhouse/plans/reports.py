@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from trendhouse.functions.text import is_missing, iso_to_utc, parse_trending_date
 from trendhouse.operators.dedup import first_per_key
-from trendhouse.operators.joins import bounded_broadcast
 from trendhouse.schemas import SOURCE_ORDER
 
 
@@ -28,9 +27,9 @@ def star_view(facts: DataFrame, videos: DataFrame, channels: DataFrame,
     cat = categories.select(F.col("category_id").cast("int").alias("category_id"), "category_name")
     d = dates.select("trending_date", "day_of_week")
     joined = (facts.join(v, "video_sk", "left")
-              .join(bounded_broadcast(ch), "channel_id", "left")
-              .join(bounded_broadcast(cat), "category_id", "left")
-              .join(bounded_broadcast(d), "trending_date", "left"))
+              .join(ch, "channel_id", "left")
+              .join(cat, "category_id", "left")
+              .join(d, "trending_date", "left"))
     return joined.select("video_sk", "video_id", "title", "channel_title", "category_id",
                          "category_name", "trending_date", "day_of_week", "views", "likes",
                          "dislikes", "comment_count", "country_code")
@@ -46,7 +45,7 @@ def daily_views_by_category(facts: DataFrame, videos: DataFrame, categories: Dat
     per = (facts_with_video(facts, videos).groupBy("trending_date", "category_id")
            .agg(F.count(F.lit(1)).alias("videos"), F.sum("views").alias("views")))
     cat = categories.select(F.col("category_id").cast("int").alias("category_id"), "category_name")
-    return per.join(bounded_broadcast(cat), "category_id", "left").select(
+    return per.join(cat, "category_id", "left").select(
         "trending_date", "category_id", "category_name", "videos", "views")
 
 
@@ -78,7 +77,7 @@ def channel_leaderboard(facts: DataFrame, videos: DataFrame, channels: DataFrame
     """Top channels per calendar month by distinct trending videos."""
     fv = facts_with_video(facts, videos).where(F.col("channel_id").isNotNull())
     ch = channels.where(F.col("channel_title").isNotNull()).select("channel_id", "channel_title")
-    rows = fv.join(bounded_broadcast(ch), "channel_id").select(
+    rows = fv.join(ch, "channel_id").select(
         F.year("trending_date").alias("year"), F.month("trending_date").alias("month"),
         "channel_title", "video_sk")
     per = rows.groupBy("year", "month", "channel_title").agg(
