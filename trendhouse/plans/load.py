@@ -6,6 +6,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +24,24 @@ class LoadBatch:
 
     ``stored`` maps table names to the stored rows.  Each ``new_*`` property
     is the set of rows the load appends; ``loaded(table)`` is stored plus new.
-    The staged rows are checkpointed once since every table reads them.
+    The staged rows are persisted (memory, spilling to disk) since every
+    table reads them; the lineage behind them is one scan and a staging
+    projection, so a lost executor's share is recomputed cheaply.  Call
+    ``release()`` when done with the batch.
     """
 
     def __init__(self, staged: DataFrame, stored: dict[str, DataFrame],
                  loaded_at: dt.datetime = model.DEFAULT_LOADED_AT, gate: str = "batch",
                  fact_key: list[str] | None = None, copy_staged: bool = True):
-        self.staged = materialize(staged, "staged") if copy_staged else staged
+        self.staged = staged.persist(StorageLevel.MEMORY_AND_DISK) if copy_staged else staged
         self.stored = {t: model.conform(t, stored[t]) for t in LOAD_ORDER}
         self.loaded_at = loaded_at
         self.gate = gate
         self.fact_key = fact_key or model.FACT_KEY
 
+    def release(self) -> None:
+        self.staged.unpersist()
+
     @cached_property
     def quarantine(self) -> DataFrame:
         return file_quarantine(self.staged)
@@ -103,8 +110,8 @@ def load_dimensions(staged: DataFrame, wh: Warehouse, loaded_at: dt.datetime = m
                     quarantine: DataFrame | None = None) -> tuple[list[tuple[str, int, int]], DataFrame, DataFrame]:
     """Append new channels, categories, videos and dates; parents first, each re-read after writing."""
     if accepted is None:
-        quarantine = materialize(file_quarantine(staged), "quarantine")
-        accepted = materialize(accepted_rows(staged, quarantine), "accepted")
+        quarantine = file_quarantine(staged).persist(StorageLevel.MEMORY_AND_DISK)
+        accepted = accepted_rows(staged, quarantine).persist(StorageLevel.MEMORY_AND_DISK)
     counts = []
     before_categories = wh.read("dim_category")
 
@@ -145,7 +152,7 @@ def load_facts(accepted: DataFrame, wh: Warehouse,
                               .groupBy("source_file").agg(F.count(F.lit(1)).alias("orphan_rows")),
                               "fk-rejected")
     complete = complete.join(fk_rejected.select("source_file"), "source_file", "left_anti")
-    candidates = materialize(model.fact_candidates(complete, fact_key), "candidates")
+    candidates = model.fact_candidates(complete, fact_key).persist(StorageLevel.MEMORY_AND_DISK)
     stored = wh.read("fact_views")
     low, high = candidates.agg(F.min("trending_date"), F.max("trending_date")).first()
     if low is not None:
@@ -153,6 +160,7 @@ def load_facts(accepted: DataFrame, wh: Warehouse,
     new = model.new_facts(candidates, stored, fact_key)
     before = wh.count("fact_views")
     added = wh.append("fact_views", new)
+    candidates.unpersist()
     return ("fact_views", before, added), fk_rejected
 
 
@@ -174,6 +182,7 @@ def load_warehouse(staged: DataFrame, wh: Warehouse, loaded_at: dt.datetime = mo
         counts.append(fact_counts)
     spark = staged.sparkSession
     report = report_frame(spark, [c for c in counts if c[0] in tables])
+    accepted.unpersist()
     return LoadResult(report, quarantine, fk_rejected)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,19 +14,44 @@ from trendhouse.schemas import BAD_FIELDS, STAGED, STAGED_STORED
 PARTITION_COLUMNS = ["snapshot_date", "country_code"]
 
 
+def salted(rows: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """Hash-partition ``rows`` on ``keys`` into ``tasks`` tasks, splitting hot key groups.
+
+    Rows per key group are counted first (one small row per group, broadcast).
+    A group larger than an even share of ``tasks`` gets that many salt
+    buckets, taken from a hash of the row's source file and line, so a group
+    holding a third of all rows is written by many tasks, not one.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = sizes.agg(F.sum("_rows")).first()[0]
+    if not total:
+        return rows
+    buckets = sizes.select(*[F.col(k).alias(f"_b_{k}") for k in keys],
+                           F.greatest(F.lit(1), F.ceil(F.col("_rows") * tasks / F.lit(total)))
+                           .cast("int").alias("_buckets"))
+    match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys])
+    tagged = rows.join(F.broadcast(buckets), match).drop(*[f"_b_{k}" for k in keys])
+    salt = F.pmod(F.xxhash64("source_file", "source_row"), F.col("_buckets"))
+    return tagged.withColumn("_salt", salt).repartition(tasks, *keys, "_salt").drop("_buckets", "_salt")
+
+
 def write_snapshot(staged: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write staged rows partitioned by drop date and country.
 
     Overwrite is dynamic: only the partitions present in ``staged`` are
-    replaced, other dates and countries stay.  The rebalance hint lets
-    adaptive execution split a large partition and merge small ones, so one
-    busy country does not become one huge task or many tiny files.
+    replaced, other dates and countries stay.  Hot date-and-country groups are
+    salted over several tasks (see ``salted``), and every task writes in
+    parallel.
     """
+    spark = staged.sparkSession
     rows = staged.select(*[F.col(f.name).cast(f.dataType) for f in STAGED_STORED.fields
                            if f.name in staged.columns])
-    (rows.hint("rebalance", *PARTITION_COLUMNS).write.mode(mode)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    (salted(rows, PARTITION_COLUMNS, tasks).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
+    rows.unpersist()
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
