@@ -26,6 +26,29 @@ CASES = [
     ("trending_star_view", warehouse.trending_star_view, sql.TRENDING_STAR_VIEW, None),
     ("daily_views_by_category", reports.daily_views_by_category, sql.DAILY_VIEWS_BY_CATEGORY, None),
     ("trending_streaks", reports.trending_streaks, sql.TRENDING_STREAKS, None),
+    ("category_list_check", staging.category_list_check, sql.CATEGORY_LIST_CHECK, None),
+    ("category_enrich", warehouse.category_enrich, sql.CATEGORY_ENRICH, None),
+    ("unmapped_category_report", staging.unmapped_category_report, sql.UNMAPPED_CATEGORY_REPORT, None),
+    ("distinct_rows", warehouse.distinct_rows, sql.DISTINCT_ROWS, None),
+    ("channel_key_lookup", warehouse.channel_key_lookup, sql.CHANNEL_KEY_LOOKUP, None),
+    ("category_gate", warehouse.category_gate, sql.CATEGORY_GATE, None),
+    ("category_gate_arrival", warehouse.category_gate_arrival, sql.CATEGORY_GATE_ARRIVAL, None),
+    ("first_per_key", warehouse.first_per_key, sql.FIRST_PER_KEY, None),
+    ("video_key_lookup", warehouse.video_key_lookup, sql.VIDEO_KEY_LOOKUP, None),
+    ("required_columns_filter", warehouse.required_columns_filter, sql.REQUIRED_COLUMNS_FILTER, None),
+    ("load_funnel", warehouse.load_funnel, sql.LOAD_FUNNEL, None),
+    ("fact_conflict_report", warehouse.fact_conflict_report, sql.FACT_CONFLICT_REPORT, None),
+    ("late_rows_report", reports.late_rows_report, sql.LATE_ROWS_REPORT, None),
+    ("cross_country_videos", reports.cross_country_videos, sql.CROSS_COUNTRY_VIDEOS, None),
+    ("category_share_by_country", reports.category_share_by_country, sql.CATEGORY_SHARE_BY_COUNTRY, None),
+    ("video_trend_summary", reports.video_trend_summary, sql.VIDEO_TREND_SUMMARY, None),
+    ("views_day_over_day", reports.views_day_over_day, sql.VIEWS_DAY_OVER_DAY, None),
+    ("channel_trending_leaderboard", reports.channel_trending_leaderboard, sql.CHANNEL_TRENDING_LEADERBOARD, None),
+    ("time_to_trend", reports.time_to_trend, sql.TIME_TO_TREND, None),
+    ("engagement_by_category", reports.engagement_by_category, sql.ENGAGEMENT_BY_CATEGORY, None),
+    ("foreign_key_check", warehouse.foreign_key_check, sql.FOREIGN_KEY_CHECK, None),
+    ("video_attribute_drift", reports.video_attribute_drift, sql.VIDEO_ATTRIBUTE_DRIFT, None),
+    ("conform_schema", staging.conform_schema, sql.CONFORM_SCHEMA, None),
 ]
 
 

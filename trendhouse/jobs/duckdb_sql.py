@@ -294,3 +294,208 @@ SELECT d AS snapshot_date, count(DISTINCT country) AS countries, count(*) AS fil
         WHERE e.country NOT IN (SELECT country FROM f f2 WHERE f2.d = f.d)) AS missing
 FROM f GROUP BY d
 """
+
+_VALID = _date("trending_date")
+_ORDER = "snapshot_date, country_code, source_file, source_row"
+
+CATEGORY_LIST_CHECK = """
+SELECT substr(file_name, 1, 2) AS country_code, count(DISTINCT file_name) AS files,
+       substr(file_name, 1, 2) || '_category_id.json' IN (SELECT file_name FROM category_lists) AS has_list
+FROM trending_rows GROUP BY 1
+"""
+
+CATEGORY_ENRICH = STAGED_CTE + """
+SELECT country_code, category_id, max(category_name) AS category_name, count(*) AS rows
+FROM staged GROUP BY country_code, category_id
+"""
+
+UNMAPPED_CATEGORY_REPORT = STAGED_CTE + """
+SELECT snapshot_date, country_code, count(*) AS rows, count(*) FILTER (WHERE category_name IS NULL) AS unnamed,
+       coalesce(list_sort(list(DISTINCT category_id) FILTER (WHERE category_name IS NULL
+                                                            AND category_id IS NOT NULL)), []) AS unnamed_ids
+FROM staged GROUP BY ALL
+"""
+
+DISTINCT_ROWS = STAGED_CTE + """
+SELECT category_id, category_name, count(*) AS rows FROM accepted
+WHERE category_id IS NOT NULL AND category_name IS NOT NULL GROUP BY ALL
+"""
+
+CHANNEL_KEY_LOOKUP = STAGED_CTE + """
+SELECT a.channel_title, w.channel_id, count(*) AS rows
+FROM accepted a LEFT JOIN (SELECT channel_title, channel_id FROM wh_channel WHERE channel_title IS NOT NULL) w
+  ON w.channel_title = a.channel_title
+WHERE a.channel_title IS NOT NULL GROUP BY ALL
+"""
+
+CATEGORY_GATE = STAGED_CTE + """
+SELECT category_id,
+       coalesce(category_id IN (SELECT category_id FROM wh_category)
+                OR category_id IN (SELECT category_id FROM accepted WHERE category_name IS NOT NULL), false)
+         AS admitted,
+       count(*) AS rows, count(DISTINCT video_id) AS videos
+FROM accepted WHERE video_id IS NOT NULL GROUP BY category_id
+"""
+
+CATEGORY_GATE_ARRIVAL = STAGED_CTE + """,
+first_named AS (
+  SELECT category_id, min((snapshot_date, country_code, source_file)) AS first_file
+  FROM accepted WHERE category_id IS NOT NULL AND category_name IS NOT NULL GROUP BY category_id
+), passing AS (
+  SELECT a.* FROM accepted a LEFT JOIN first_named f ON f.category_id = a.category_id
+  WHERE a.category_id IN (SELECT category_id FROM wh_category)
+     OR (f.first_file IS NOT NULL AND (a.snapshot_date, a.country_code, a.source_file) >= f.first_file)
+)
+SELECT video_id, source_file, source_row FROM (
+  SELECT video_id, source_file, source_row,
+         row_number() OVER (PARTITION BY video_id ORDER BY """ + _ORDER + """) AS rn
+  FROM passing WHERE video_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+FIRST_PER_KEY = STAGED_CTE + """
+SELECT video_id, d AS trending_date, source_file, source_row, views, title FROM (
+  SELECT *, """ + _VALID + """ AS d,
+         row_number() OVER (PARTITION BY video_id, """ + _VALID + """ ORDER BY """ + _ORDER + """) AS rn
+  FROM accepted WHERE video_id IS NOT NULL AND """ + _VALID + """ IS NOT NULL)
+WHERE rn = 1
+"""
+
+VIDEO_KEY_LOOKUP = LOAD_CTE + """
+SELECT source_file, count(*) AS rows,
+       count(*) FILTER (WHERE video_id IN (SELECT video_id FROM all_videos WHERE video_id IS NOT NULL)) AS matched,
+       count(*) - count(*) FILTER (WHERE video_id IN (SELECT video_id FROM all_videos
+                                                      WHERE video_id IS NOT NULL)) AS unmatched
+FROM accepted GROUP BY source_file
+"""
+
+REQUIRED_COLUMNS_FILTER = LOAD_CTE + """
+SELECT a.source_file, a.source_row, v.video_sk, """ + _date("a.trending_date") + """ AS trending_date,
+       a.views, a.likes, a.dislikes, a.comment_count, a.country_code
+FROM accepted a JOIN all_videos v ON v.video_id = a.video_id
+WHERE """ + _date("a.trending_date") + """ IS NOT NULL AND a.views IS NOT NULL
+"""
+
+LOAD_FUNNEL = LOAD_CTE + """,
+marked AS (
+  SELECT a.source_file, a.video_id, """ + _date("a.trending_date") + """ AS d,
+         a.video_id IN (SELECT video_id FROM all_videos WHERE video_id IS NOT NULL) AS j, a.views
+  FROM accepted a
+)
+SELECT source_file, count(*) AS rows_read, count(d) AS valid_dates,
+       count(*) FILTER (WHERE coalesce(j, false)) AS joined,
+       count(*) FILTER (WHERE coalesce(j, false) AND d IS NOT NULL AND views IS NOT NULL) AS complete,
+       count(DISTINCT (video_id, d)) FILTER (WHERE coalesce(j, false) AND d IS NOT NULL
+                                             AND views IS NOT NULL) AS fact_keys,
+       count(DISTINCT video_id) AS videos
+FROM marked GROUP BY source_file
+"""
+
+FACT_CONFLICT_REPORT = LOAD_CTE + """
+SELECT c.video_sk, c.trending_date, w.views AS stored_views, c.views AS incoming_views,
+       (c.views IS NOT DISTINCT FROM w.views AND c.likes IS NOT DISTINCT FROM w.likes
+        AND c.dislikes IS NOT DISTINCT FROM w.dislikes AND c.comment_count IS NOT DISTINCT FROM w.comment_count
+        AND c.country_code IS NOT DISTINCT FROM w.country_code) AS same
+FROM candidates c JOIN wh_views w ON w.video_sk = c.video_sk AND w.trending_date = c.trending_date
+"""
+
+LATE_ROWS_REPORT = STAGED_CTE + """
+SELECT snapshot_date, country_code, count(*) AS dated,
+       count(*) FILTER (WHERE snapshot_date - d > 1) AS late,
+       CAST(max(snapshot_date - d) FILTER (WHERE snapshot_date - d > 1) AS INTEGER) AS max_lag_days
+FROM (SELECT *, """ + _VALID + """ AS d FROM accepted) WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+CROSS_COUNTRY_VIDEOS = STAGED_CTE + """
+SELECT video_id, count(DISTINCT country_code) AS countries, list_sort(list(DISTINCT country_code)) AS country_list,
+       arg_min(country_code, (d, """ + _ORDER + """)) AS first_country
+FROM (SELECT *, """ + _VALID + """ AS d FROM accepted WHERE video_id IS NOT NULL)
+WHERE d IS NOT NULL GROUP BY video_id HAVING count(DISTINCT country_code) >= 2
+"""
+
+CATEGORY_SHARE_BY_COUNTRY = STAGED_CTE + """
+SELECT country_code, category_name, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY country_code) AS share
+FROM accepted GROUP BY country_code, category_name
+"""
+
+VIDEO_TREND_SUMMARY = LOAD_CTE + """
+SELECT f.video_sk, v.video_id, min(f.trending_date) AS first_date, max(f.trending_date) AS last_date,
+       count(*) AS trending_days, max(f.views) AS peak_views,
+       min(f.trending_date) FILTER (WHERE f.views = (SELECT max(views) FROM all_facts g
+                                                     WHERE g.video_sk = f.video_sk)) AS peak_date
+FROM all_facts f LEFT JOIN all_videos v ON v.video_sk = f.video_sk GROUP BY f.video_sk, v.video_id
+"""
+
+VIEWS_DAY_OVER_DAY = LOAD_CTE + """
+SELECT video_sk, trending_date, lag(trending_date) OVER w AS prev_date,
+       CAST(trending_date - lag(trending_date) OVER w AS INTEGER) AS gap_days,
+       views - lag(views) OVER w AS views_change
+FROM all_facts WINDOW w AS (PARTITION BY video_sk ORDER BY trending_date)
+"""
+
+CHANNEL_TRENDING_LEADERBOARD = LOAD_CTE + """
+SELECT year, month, rank, channel_title, videos FROM (
+  SELECT year, month, channel_title, videos,
+         CAST(row_number() OVER (PARTITION BY year, month ORDER BY videos DESC, channel_title) AS INTEGER) AS rank
+  FROM (SELECT year(f.trending_date) AS year, month(f.trending_date) AS month, c.channel_title,
+               count(DISTINCT f.video_sk) AS videos
+        FROM all_facts f JOIN all_videos v ON v.video_sk = f.video_sk
+        JOIN all_channels c ON c.channel_id = v.channel_id
+        WHERE c.channel_title IS NOT NULL GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+TIME_TO_TREND = LOAD_CTE + """
+SELECT f.video_sk, CAST(v.publish_time AS DATE) AS publish_date, min(f.trending_date) AS first_date,
+       CAST(min(f.trending_date) - CAST(v.publish_time AS DATE) AS INTEGER) AS days_to_trend
+FROM all_facts f LEFT JOIN all_videos v ON v.video_sk = f.video_sk GROUP BY f.video_sk, v.publish_time
+"""
+
+ENGAGEMENT_BY_CATEGORY = LOAD_CTE + """
+SELECT v.category_id, count(*) AS fact_rows,
+       CASE WHEN sum(f.views) FILTER (WHERE f.likes IS NOT NULL) <> 0 THEN
+         sum(f.likes) / sum(f.views) FILTER (WHERE f.likes IS NOT NULL) END AS like_ratio,
+       CASE WHEN sum(f.views) FILTER (WHERE f.dislikes IS NOT NULL) <> 0 THEN
+         sum(f.dislikes) / sum(f.views) FILTER (WHERE f.dislikes IS NOT NULL) END AS dislike_ratio,
+       CASE WHEN sum(f.views) FILTER (WHERE f.comment_count IS NOT NULL) <> 0 THEN
+         sum(f.comment_count) / sum(f.views) FILTER (WHERE f.comment_count IS NOT NULL) END AS comment_ratio
+FROM all_facts f LEFT JOIN all_videos v ON v.video_sk = f.video_sk GROUP BY v.category_id
+"""
+
+FOREIGN_KEY_CHECK = LOAD_CTE + """
+SELECT 'dim_video.channel_id' AS fk_name, count(*) AS orphans FROM all_videos
+  WHERE channel_id IS NOT NULL AND channel_id NOT IN (SELECT channel_id FROM all_channels WHERE channel_id IS NOT NULL)
+UNION ALL SELECT 'dim_video.category_id', count(*) FROM all_videos
+  WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT category_id FROM all_categories
+                                                        WHERE category_id IS NOT NULL)
+UNION ALL SELECT 'fact_views.video_sk', count(*) FROM all_facts
+  WHERE video_sk IS NOT NULL AND video_sk NOT IN (SELECT video_sk FROM all_videos WHERE video_sk IS NOT NULL)
+UNION ALL SELECT 'fact_views.trending_date', count(*) FROM all_facts
+  WHERE trending_date IS NOT NULL AND trending_date NOT IN (SELECT trending_date FROM all_dates
+                                                            WHERE trending_date IS NOT NULL)
+"""
+
+VIDEO_ATTRIBUTE_DRIFT = STAGED_CTE + """,
+per AS (
+  SELECT video_id, count(DISTINCT title) AS titles,
+         arg_min(title, (""" + _ORDER + """)) FILTER (WHERE title IS NOT NULL) AS first_title
+  FROM accepted WHERE video_id IS NOT NULL GROUP BY video_id
+)
+SELECT p.video_id, p.titles, p.first_title, w.title AS stored_title
+FROM per p LEFT JOIN (SELECT video_id, title FROM wh_video WHERE video_id IS NOT NULL) w ON w.video_id = p.video_id
+WHERE p.titles > 1 OR (w.title IS NOT NULL AND w.title IS DISTINCT FROM p.first_title)
+"""
+
+CONFORM_SCHEMA = "\nUNION ALL\n".join(
+    [f"SELECT 'publish_time' AS column_name, 'timestamp_ntz' AS target_type, "
+     f"count(*) FILTER (WHERE {_clean('publish_time')} IS NOT NULL) AS present, "
+     f"count(*) FILTER (WHERE {_clean('publish_time')} IS NOT NULL AND {_iso('publish_time')} IS NULL) AS failed "
+     f"FROM trending_rows"]
+    + [f"SELECT '{c}', '{'int' if t == 'INTEGER' else 'bigint'}', "
+       f"count(*) FILTER (WHERE {_clean(c)} IS NOT NULL), "
+       f"count(*) FILTER (WHERE {_clean(c)} IS NOT NULL AND {_int(c, t)} IS NULL) FROM trending_rows"
+       for c, t in _INTS.items()]
+    + [f"SELECT '{c}', 'boolean', count(*) FILTER (WHERE {_clean(c)} IS NOT NULL), "
+       f"count(*) FILTER (WHERE {_clean(c)} IS NOT NULL AND {_flag(c)} IS NULL) FROM trending_rows"
+       for c in _FLAGS])
