@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendhouse.operators.joins import bounded_broadcast
 from trendhouse.schemas import BAD_FIELDS, STAGED, STAGED_STORED
 
 PARTITION_COLUMNS = ["snapshot_date", "country_code"]
@@ -30,7 +31,7 @@ def salted(rows: DataFrame, keys: list[str], tasks: int) -> DataFrame:
                            F.greatest(F.lit(1), F.ceil(F.col("_rows") * tasks / F.lit(total)))
                            .cast("int").alias("_buckets"))
     match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys])
-    tagged = rows.join(F.broadcast(buckets), match).drop(*[f"_b_{k}" for k in keys])
+    tagged = rows.join(bounded_broadcast(buckets), match).drop(*[f"_b_{k}" for k in keys])
     salt = F.pmod(F.xxhash64("source_file", "source_row"), F.col("_buckets"))
     return tagged.withColumn("_salt", salt).repartition(tasks, *keys, "_salt").drop("_buckets", "_salt")
 
@@ -67,12 +68,13 @@ def select_snapshot(staged: DataFrame, run_date) -> DataFrame:
 def _footer_schemas(batches):
     """Read the schema in each Parquet file's footer (runs inside tasks)."""
     import pandas as pd
-    import pyarrow.fs as pafs
     import pyarrow.parquet as pq
+
+    from trendhouse.sources.files import arrow_filesystem
     for pdf in batches:
         schemas = []
         for path in pdf["path"]:
-            fs, rel = pafs.FileSystem.from_uri(path)
+            fs, rel = arrow_filesystem(path)
             schema = pq.read_schema(rel, filesystem=fs)
             schemas.append(";".join(f"{f.name}:{f.type}" for f in schema))
         yield pd.DataFrame({"path": pdf["path"], "schema": schemas})
