@@ -90,3 +90,13 @@ def test_stored_rows_never_change(spark, loaded, sf001):
     stored = common.stored_tables(spark, sf001)["dim_video"]
     assert stored.exceptAll(wh.read("dim_video")).count() == 0
     assert wh.read("dim_video").where(F.col("video_sk").isNull()).count() == 0
+
+
+def test_snapshot_reads_back_unchanged(spark, sf001):
+    import tempfile
+    from trendhouse.plans.staging import staged_view
+    from trendhouse.sources.staged import read_snapshot, stage_and_keep
+    path = tempfile.mkdtemp(prefix="snapshot-roundtrip-") + "/staged"
+    kept = staged_view(stage_and_keep(common.staged(spark, sf001), path))
+    back = staged_view(read_snapshot(spark, path))
+    assert kept.exceptAll(back).count() == 0 and back.exceptAll(kept).count() == 0

@@ -24,16 +24,21 @@ from trendhouse.plans.staging import staged_view
 from trendhouse.schemas import RAW_FIELDS
 from trendhouse.session import work_dir
 from trendhouse.sources.categories import flatten_categories
-from trendhouse.sources.staged import read_snapshot, select_snapshot, write_snapshot
+from trendhouse.sources.staged import read_snapshot, select_snapshot, stage_and_keep, write_snapshot
 
 
-def stage_to(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Stage the raw archive into a partitioned snapshot dataset at ``path`` and read it back.
+def stage_to(spark: SparkSession, data_dir: str, path: str, read_back: bool = False) -> DataFrame:
+    """Stage the raw archive into a partitioned snapshot dataset at ``path``.
 
     Fails before writing anything when a country has no category list.
+    Returns the staged rows kept from the write, or with ``read_back`` the
+    dataset as read from storage (so that date filters prune partitions).
     """
-    write_snapshot(common.staged(spark, data_dir), path)
-    return read_snapshot(spark, path)
+    kept = stage_and_keep(common.staged(spark, data_dir), path)
+    if read_back:
+        kept.unpersist()
+        return read_snapshot(spark, path)
+    return kept
 
 
 def stage_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_select(spark: SparkSession, data_dir: str, run_date: str = "2025-04-15") -> DataFrame:
     """Rows per file of one drop date, reading only that date's partitions."""
-    staged = stage_to(spark, data_dir, work_dir(spark, "staged"))
+    staged = stage_to(spark, data_dir, work_dir(spark, "staged"), read_back=True)
     return (select_snapshot(staged, run_date).groupBy("source_file", "country_code")
             .agg(F.count(F.lit(1)).alias("rows")))
 
@@ -67,7 +72,7 @@ def publish_snapshot(staged: DataFrame, run_date: str | dt.date, destination: st
 
 
 def snapshot_publish(spark: SparkSession, data_dir: str, run_date: str = "2025-05-31") -> DataFrame:
-    staged = stage_to(spark, data_dir, work_dir(spark, "staged"))
+    staged = stage_to(spark, data_dir, work_dir(spark, "staged"), read_back=True)
     return publish_snapshot(staged, run_date, work_dir(spark, "published"))
 
 

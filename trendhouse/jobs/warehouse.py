@@ -26,7 +26,7 @@ from trendhouse.plans.reports import first_row_per_video_day, star_view
 from trendhouse.plans.staging import require_category_lists, stage_rows
 from trendhouse.schemas import LOAD_ORDER, SOURCE_ORDER, TABLES
 from trendhouse.session import work_dir
-from trendhouse.sources.staged import read_snapshot, write_snapshot
+from trendhouse.sources.staged import stage_and_keep
 from trendhouse.sources.warehouse import Warehouse
 
 LOADED_AT = model.DEFAULT_LOADED_AT
@@ -244,13 +244,11 @@ def seeded_warehouse(spark: SparkSession, data_dir: str | None) -> Warehouse:
 
 
 def staged_dataset(spark: SparkSession, data_dir: str, raw: DataFrame | None = None) -> DataFrame:
-    """Stage raw rows into a new snapshot folder and read them back."""
+    """Stage raw rows into a new snapshot folder; the staged rows stay persisted for the load."""
     raw = common.raw_rows(spark, data_dir) if raw is None else raw
     lists = common.category_lists(spark, data_dir)
     require_category_lists(raw, lists)
-    path = work_dir(spark, "staged")
-    write_snapshot(stage_rows(raw, lists), path)
-    return read_snapshot(spark, path)
+    return stage_and_keep(stage_rows(raw, lists), work_dir(spark, "staged"))
 
 
 def dimension_load(spark: SparkSession, data_dir: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:

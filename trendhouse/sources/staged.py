@@ -48,11 +48,25 @@ def write_snapshot(staged: DataFrame, path: str, mode: str = "overwrite") -> Non
     rows = staged.select(*[F.col(f.name).cast(f.dataType) for f in STAGED_STORED.fields
                            if f.name in staged.columns])
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not staged.is_cached
+    if owned:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     (salted(rows, PARTITION_COLUMNS, tasks).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
-    rows.unpersist()
+    if owned:
+        rows.unpersist()
+
+
+def stage_and_keep(staged: DataFrame, path: str) -> DataFrame:
+    """Write staged rows as a snapshot and keep them persisted for the jobs that follow.
+
+    Later steps of the same run use the persisted rows instead of listing and
+    reading every partition file back; separate runs read the dataset.
+    """
+    kept = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    write_snapshot(kept, path)
+    return kept
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,7 @@ writing, so rerunning an interrupted load completes it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -66,14 +67,19 @@ class Warehouse:
         return self.read(table).count()
 
     def append(self, table: str, rows: DataFrame) -> int:
-        """Append rows (already free of stored keys); return how many were written."""
+        """Append rows (already free of stored keys); return how many were written.
+
+        The rows are computed once (persisted), counted, and written only when
+        there are any, so an empty load writes nothing.
+        """
         spec = TABLES[table]
         conformed = rows.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields])
-        if conformed.isEmpty():
-            return 0
-        before = self.count(table)
-        conformed.write.mode("append").parquet(self.path(table))
-        return self.count(table) - before
+        conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
+        added = conformed.count()
+        if added:
+            conformed.write.mode("append").parquet(self.path(table))
+        conformed.unpersist()
+        return added
 
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in LOAD_ORDER}
