@@ -49,6 +49,8 @@ CASES = [
     ("foreign_key_check", warehouse.foreign_key_check, sql.FOREIGN_KEY_CHECK, None),
     ("video_attribute_drift", reports.video_attribute_drift, sql.VIDEO_ATTRIBUTE_DRIFT, None),
     ("conform_schema", staging.conform_schema, sql.CONFORM_SCHEMA, None),
+    ("fact_views_by_country", warehouse.fact_views_by_country, sql.FACT_VIEWS_BY_COUNTRY, None),
+    ("insert_if_absent", warehouse.insert_if_absent, sql.INSERT_IF_ABSENT, None),
 ]
 
 

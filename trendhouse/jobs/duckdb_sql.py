@@ -499,3 +499,24 @@ CONFORM_SCHEMA = "\nUNION ALL\n".join(
     + [f"SELECT '{c}', 'boolean', count(*) FILTER (WHERE {_clean(c)} IS NOT NULL), "
        f"count(*) FILTER (WHERE {_clean(c)} IS NOT NULL AND {_flag(c)} IS NULL) FROM trending_rows"
        for c in _FLAGS])
+
+FACT_VIEWS_BY_COUNTRY = LOAD_CTE + """,
+by_country AS (
+  SELECT * FROM (
+    SELECT v.video_sk, """ + _date("a.trending_date") + """ AS trending_date, a.views, a.likes, a.dislikes,
+           a.comment_count, a.country_code,
+           row_number() OVER (PARTITION BY v.video_sk, """ + _date("a.trending_date") + """, a.country_code
+             ORDER BY a.snapshot_date, a.country_code, a.source_file, a.source_row) AS rn
+    FROM accepted a JOIN all_videos v ON v.video_id = a.video_id
+    WHERE """ + _date("a.trending_date") + """ IS NOT NULL AND a.views IS NOT NULL)
+  WHERE rn = 1
+)
+SELECT c.video_sk, c.trending_date, c.views, c.likes, c.dislikes, c.comment_count, c.country_code
+FROM by_country c ANTI JOIN wh_views w
+  ON w.video_sk = c.video_sk AND w.trending_date = c.trending_date AND w.country_code = c.country_code
+"""
+
+INSERT_IF_ABSENT = LOAD_CTE + """
+SELECT video_sk, trending_date, views, likes, dislikes, comment_count, country_code FROM wh_views
+UNION ALL SELECT * FROM new_facts
+"""
