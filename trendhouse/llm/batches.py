@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Rows and text bytes that a batch holds at most; a longer text is a batch of its own.
-BATCH_ROWS = 500
+BATCH_ROWS = 2000
 BATCH_BYTES = 4 << 20
 
 

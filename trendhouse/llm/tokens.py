@@ -7,17 +7,18 @@ text are already in the cache.
 
 from __future__ import annotations
 
-import re
 import string
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words that the cache holds at most; the oldest half, which has the common words, then stays.
 CACHE_WORDS = 600_000
 _WORD_END = "</w>"
-_TAIL = re.compile("[%s]*$" % re.escape(string.punctuation.replace("'", "")))
+#: What may follow a word without changing its ids; an apostrophe can begin a token with letters.
+_MARKS = string.punctuation.replace("'", "")
 
 
 class WordTokenizer:
@@ -29,7 +30,7 @@ class WordTokenizer:
         words = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(words.values()) + 1, bool)
         self.ends[[i for word, i in words.items() if word.endswith(_WORD_END)]] = True
-        self.cache: dict[bytes, bytes] = {}
+        self.cache: dict[str, bytes] = {}
 
     def _plain(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -47,13 +48,12 @@ class WordTokenizer:
         raw = ids.tobytes()
         return {word: raw[4 * a : 4 * b] for word, a, b in zip(words, [0, *ends], ends)}
 
-    def _learn(self, missing: set[bytes]) -> None:
+    def _learn(self, missing: list[str]) -> None:
         split = {}
         for word in missing:
-            text = word.decode()
-            cut = _TAIL.search(text).start()
-            split[word] = (text[:cut], text[cut:]) if text[:cut].isalpha() else (None, text)
-        letters = {head: self.cache.get(head.encode()) for head, _ in split.values() if head}
+            head = word.rstrip(_MARKS)
+            split[word] = (head, word[len(head) :]) if head.isalpha() else (None, word)
+        letters = {head: self.cache.get(head) for head, _ in split.values() if head}
         letters |= self._letters([head for head, ids in letters.items() if ids is None])
         tails = {tail: self._plain(tail) for tail in {tail for _, tail in split.values()}}
         for word, (head, tail) in split.items():
@@ -62,14 +62,20 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         # A special token's name is matched before lower-casing, so such texts go the plain way.
-        special = {i for i, text in enumerate(texts) if "<|" in text}
-        words = [[] if i in special else text.encode().lower().replace(b"\n", b" ").split(b" ")
-                 for i, text in enumerate(texts)]
-        missing = set(chain.from_iterable(words)) - self.cache.keys()
+        special = {place: self._plain(text) for place, text in enumerate(texts) if "<|" in text}
+        lines = pa.array(["" if place in special else text for place, text in enumerate(texts)], pa.large_string())
+        split = pc.split_pattern(pc.replace_substring(pc.ascii_lower(lines), "\n", " "), " ")
+        words = split.values.dictionary_encode()
+        known = words.dictionary.to_pylist()
+        missing = [word for word in known if word not in self.cache]
         if missing:
             self._learn(missing)
-        encoded = [self._plain(text) if i in special else b"".join(map(self.cache.__getitem__, words[i]))
-                   for i, text in enumerate(texts)]
+        # Taken in the order of the words, the ids lie in one buffer, text after text.
+        ids = pa.array([self.cache[word] for word in known], pa.large_binary()).take(words.indices)
+        _, places, tokens = ids.buffers()
+        ends = np.frombuffer(places, np.int64)[np.asarray(split.offsets)].tolist() if len(ids) else [0] * (len(texts) + 1)
+        encoded = [special.get(place) or tokens[start:end].to_pybytes()
+                   for place, (start, end) in enumerate(zip(ends, ends[1:]))]
         if len(self.cache) > CACHE_WORDS:
             self.cache = dict(list(self.cache.items())[: CACHE_WORDS // 2])
         return encoded
