@@ -23,7 +23,7 @@ MODEL_NGRAMS = 1_000_000
 #: Texts whose cross-entropy sets the limits for rejection.
 CALIBRATION_TEXTS = 4_000
 #: Share of known texts within the limit, and how far beyond it a text is still accepted.
-KNOWN_SHARE, SLACK = 0.999, 1.15
+KNOWN_SHARE, SLACK = 0.999, 1.3
 #: Distinct n-grams that a task gathers before it hands them on.
 _TASK_NGRAMS = 2_000_000
 _GAP = 0x20
