@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from trendhouse.session import work_dir
@@ -18,3 +19,13 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def persist_fresh(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, then disk), reading its input anew.
+
+    Spark finds persisted rows by their plan, and that of a file names just its path.  Rows that an
+    earlier run of the session kept are dropped first, so that a file replaced meanwhile is read again.
+    """
+    df.unpersist()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

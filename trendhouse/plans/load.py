@@ -6,11 +6,10 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendhouse.operators.materialize import materialize
+from trendhouse.operators.materialize import materialize, persist_fresh
 from trendhouse.plans import model
 from trendhouse.plans.quality import accepted_rows, file_quarantine
 from trendhouse.schemas import LOAD_ORDER, REPORT, TABLES
@@ -33,7 +32,7 @@ class LoadBatch:
     def __init__(self, staged: DataFrame, stored: dict[str, DataFrame],
                  loaded_at: dt.datetime = model.DEFAULT_LOADED_AT, gate: str = "batch",
                  fact_key: list[str] | None = None, copy_staged: bool = True):
-        self.staged = staged.persist(StorageLevel.MEMORY_AND_DISK) if copy_staged else staged
+        self.staged = persist_fresh(staged) if copy_staged else staged
         self.stored = {t: model.conform(t, stored[t]) for t in LOAD_ORDER}
         self.loaded_at = loaded_at
         self.gate = gate
@@ -110,8 +109,8 @@ def load_dimensions(staged: DataFrame, wh: Warehouse, loaded_at: dt.datetime = m
                     quarantine: DataFrame | None = None) -> tuple[list[tuple[str, int, int]], DataFrame, DataFrame]:
     """Append new channels, categories, videos and dates; parents first, each re-read after writing."""
     if accepted is None:
-        quarantine = file_quarantine(staged).persist(StorageLevel.MEMORY_AND_DISK)
-        accepted = accepted_rows(staged, quarantine).persist(StorageLevel.MEMORY_AND_DISK)
+        quarantine = persist_fresh(file_quarantine(staged))
+        accepted = persist_fresh(accepted_rows(staged, quarantine))
     counts = []
     before_categories = wh.read("dim_category")
 
@@ -152,7 +151,7 @@ def load_facts(accepted: DataFrame, wh: Warehouse,
                               .groupBy("source_file").agg(F.count(F.lit(1)).alias("orphan_rows")),
                               "fk-rejected")
     complete = complete.join(fk_rejected.select("source_file"), "source_file", "left_anti")
-    candidates = model.fact_candidates(complete, fact_key).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = persist_fresh(model.fact_candidates(complete, fact_key))
     stored = wh.read("fact_views")
     low, high = candidates.agg(F.min("trending_date"), F.max("trending_date")).first()
     if low is not None:

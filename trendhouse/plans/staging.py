@@ -35,7 +35,7 @@ def category_list_check(raw: DataFrame, lists: DataFrame) -> DataFrame:
 def require_category_lists(raw: DataFrame, lists: DataFrame) -> None:
     """Raise before anything is written when some country has no list."""
     missing = (category_list_check(raw, lists).where(~F.col("has_list"))
-               .select("country_code").limit(20).collect())
+               .select("country_code").collect())
     if missing:
         names = ", ".join(sorted(r.country_code for r in missing))
         raise MissingCategoryList(f"no category list for countries: {names}")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendhouse.operators.joins import bounded_broadcast
+from trendhouse.operators.materialize import persist_fresh
 from trendhouse.schemas import BAD_FIELDS, STAGED, STAGED_STORED
 
 PARTITION_COLUMNS = ["snapshot_date", "country_code"]
@@ -50,7 +50,7 @@ def write_snapshot(staged: DataFrame, path: str, mode: str = "overwrite") -> Non
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     owned = not staged.is_cached
     if owned:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = persist_fresh(rows)
     (salted(rows, PARTITION_COLUMNS, tasks).write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(path))
@@ -64,7 +64,7 @@ def stage_and_keep(staged: DataFrame, path: str) -> DataFrame:
     Later steps of the same run use the persisted rows instead of listing and
     reading every partition file back; separate runs read the dataset.
     """
-    kept = staged.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = persist_fresh(staged)
     write_snapshot(kept, path)
     return kept
 

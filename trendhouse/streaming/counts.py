@@ -1,18 +1,14 @@
 """Running counts of trending records and distinct videos per trending day and country.
 
-Two streaming aggregations over the raw record stream, each behind a
-watermark of 21 days on the trending date: records are de-duplicated by
-(file, line) so a record delivered twice counts once, videos by video id.
-State for a day is dropped once the watermark passes it, so state stays
-bounded while records arriving up to 21 days late still count.  Updated
-counts are written per micro-batch into ``batch=<id>`` folders (a replay
-overwrites its own folder); the current count of a day and country is its
-row from the latest batch.
+Records may arrive at any time after their day, and a wrong date may lie months ahead, so no date can
+close an earlier one.  Each micro-batch therefore stores the distinct keys that it brings, in a folder
+``batch=<id>`` of its own, which a replay overwrites.  The counts of all keys so far are exact whatever
+the order of arrival, and a record delivered twice counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -20,56 +16,39 @@ from pyspark.sql.utils import AnalysisException
 from trendhouse.functions.text import country_of_file, parse_trending_date
 from trendhouse.streaming.facts import raw_stream
 
-LATENESS = "21 days"
+KEYS = "trending_date date, country_code string, record string, video_id string"
 
 
-def _dated(stream: DataFrame) -> DataFrame:
-    day = parse_trending_date("trending_date")
-    return (stream.select(day.alias("day"), country_of_file("file_name").alias("country_code"),
-                          "file_name", "line_no", "video_id")
-            .where(F.col("day").isNotNull())
-            .withColumn("event_time", F.col("day").cast("timestamp"))
-            .withWatermark("event_time", LATENESS))
+def _keys(rows: DataFrame) -> DataFrame:
+    """One row for each record and each video of a day and country; the other key is null."""
+    dated = rows.select(
+        parse_trending_date("trending_date").alias("trending_date"), country_of_file("file_name").alias("country_code"),
+        F.concat_ws("/", "file_name", "line_no").alias("record"), "video_id").where("trending_date IS NOT NULL")
+    records = dated.withColumn("video_id", F.lit(None).cast("string"))
+    videos = dated.where("video_id IS NOT NULL").withColumn("record", F.lit(None).cast("string"))
+    return records.unionByName(videos).distinct()
 
 
-def _start(counts: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                       files_per_batch: int = 200, available_now: bool = True) -> StreamingQuery:
+    """Start storing the keys of raw records that land in ``source``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        _keys(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write)
+    writer = (raw_stream(spark, source, files_per_batch).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
-def start_daily_counts(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                       files_per_batch: int = 200, available_now: bool = True) -> list[StreamingQuery]:
-    """Start the record-count and video-count streams; returns both queries."""
-    rows = _dated(raw_stream(spark, source, files_per_batch))
-    records = (rows.dropDuplicates(["event_time", "country_code", "file_name", "line_no"])
-               .groupBy("event_time", "country_code").agg(F.count(F.lit(1)).alias("records")))
-    videos = (rows.where(F.col("video_id").isNotNull())
-              .dropDuplicates(["event_time", "country_code", "video_id"])
-              .groupBy("event_time", "country_code").agg(F.count(F.lit(1)).alias("videos")))
-    return [_start(records, f"{sink}/records", f"{checkpoint}/records", available_now),
-            _start(videos, f"{sink}/videos", f"{checkpoint}/videos", available_now)]
-
-
-def _latest(spark: SparkSession, path: str, measure: str) -> DataFrame:
-    schema = f"event_time timestamp, country_code string, {measure} long, batch long"
-    try:
-        updates = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        updates = spark.createDataFrame([], schema)
-    w = Window.partitionBy("event_time", "country_code").orderBy(F.desc("batch"))
-    return (updates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .select("event_time", "country_code", measure))
-
-
 def daily_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Current counts: one row per trending day and country."""
-    records = _latest(spark, f"{sink}/records", "records")
-    videos = _latest(spark, f"{sink}/videos", "videos")
-    return records.join(videos, ["event_time", "country_code"], "full").select(
-        F.to_date("event_time").alias("trending_date"), "country_code",
-        F.coalesce("records", F.lit(0)).alias("records"), F.coalesce("videos", F.lit(0)).alias("videos"))
+    try:
+        keys = spark.read.schema(KEYS).parquet(sink)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+        keys = spark.createDataFrame([], KEYS)
+    distinct = keys.select("trending_date", "country_code", "record", "video_id").distinct()
+    return distinct.groupBy("trending_date", "country_code").agg(
+        F.count("record").alias("records"), F.count("video_id").alias("videos"))

@@ -14,12 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from trendhouse.operators.materialize import materialize
 from trendhouse.plans.staging import require_category_lists, stage_rows
 from trendhouse.schemas import STAGED_STORED
 from trendhouse.sources.landing import as_raw_rows, decode_files, read_records
 from trendhouse.sources.staged import write_snapshot
+from trendhouse.streaming.facts import MAX_FILE_AGE
 
 # Columns of the binaryFile source.
 BINARY_FILE = T.StructType([
@@ -33,7 +35,8 @@ def start_extract(spark: SparkSession, landing: str, lists: DataFrame, staged_pa
     """Start staging files landing in ``landing`` into ``staged_path``."""
     lists = materialize(lists, "category-lists")
     stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE).option("pathGlobFilter", "*.csv")
-              .option("maxFilesPerTrigger", files_per_batch).load(landing))
+              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", MAX_FILE_AGE)
+              .load(landing))
 
     def stage_batch(files: DataFrame, batch_id: int) -> None:
         records = read_records(spark, decode_files(files), f"{checkpoint}/decoded/batch={batch_id}")
@@ -52,8 +55,8 @@ def read_streamed_snapshot(spark: SparkSession, staged_path: str) -> DataFrame:
     schema = T.StructType(STAGED_STORED.fields + [T.StructField("batch", T.LongType())])
     try:
         return spark.read.schema(schema).parquet(staged_path).drop("batch")
-    except Exception:
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
         return spark.createDataFrame([], STAGED_STORED)
 
-
-

@@ -25,14 +25,16 @@ from trendhouse.plans.quality import accepted_rows, file_quarantine
 from trendhouse.plans.staging import stage_rows
 from trendhouse.schemas import FACT_VIEWS, RAW_ROWS
 
+# The source passes over files that are older than the newest one by more than this.
+MAX_FILE_AGE = "3650d"
 ARRIVAL_ORDER = ["file_modified", "source_file", "source_row"]
 SINK_SCHEMA = T.StructType(FACT_VIEWS.fields + [T.StructField("batch", T.LongType())])
 
 
 def raw_stream(spark: SparkSession, folder: str, files_per_batch: int = 200) -> DataFrame:
-    """Raw records from Parquet files landing in ``folder``, oldest files first."""
+    """Raw records from Parquet files landing in ``folder``, oldest files first, however late."""
     return (spark.readStream.schema(RAW_ROWS).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .option("maxFileAge", MAX_FILE_AGE).parquet(folder))
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
