@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from trendhouse.llm.batches import map_batches
 from trendhouse.llm.components import components
 from trendhouse.llm.words import hash_runs, hash_words, mix
+from trendhouse.operators.joins import bounded_broadcast
 from trendhouse.operators.materialize import materialize
 
 SHINGLE_WORDS, PERCENT = 5, 80
@@ -181,6 +182,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     families = materialize(parts.join(centres, "segment").where("centre < first").select(
         "centre", F.col("first").alias("doc_id")).distinct(), "families")
     wanted = families.select("doc_id").union(families.select("centre")).distinct()
+    # Few documents have a family, and their ids are sent to the texts as long as they are few enough.
+    wanted = bounded_broadcast(wanted)
     tokens = materialize(_tokens(docs.join(wanted, "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]), "tokens")
     groups = components(_family_links(families, tokens, percent))
     component = F.coalesce("component", "first", "doc_id")
