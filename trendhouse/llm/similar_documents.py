@@ -169,15 +169,17 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, its own included.  Words stand between
     ASCII white space, with A-Z in lower case.  A document without words has an empty set and no link.
-    Reads ``doc_id`` and ``text``; other columns are left out.  Repeated rows stay, and rows without an
-    id count as documents of their own only in that they are returned, without a component.
+    Reads ``doc_id`` and ``text``; other columns are left out.  Different texts need different ids.
+    Repeated rows stay, and so do rows without an id, which have no links.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     whole = ["n_shingles", "sum", "mixed"]
     sets = materialize(_sets(docs, words, percent), "shingle-sets")
-    classes = materialize(sets.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy(*whole).agg(
-        F.min("doc_id").alias("first"), F.min_by("segments", "doc_id").alias("segments")), "set-classes")
-    parts = classes.select("first", F.explode("segments").alias("segment"))
+    filled = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
+    classes = materialize(filled.groupBy(*whole).agg(F.min("doc_id").alias("first")), "set-classes")
+    copies = filled.select("doc_id", *whole).join(classes, whole).where("doc_id > first").select("doc_id").distinct()
+    distinct = filled.join(bounded_broadcast(copies), "doc_id", "left_anti")
+    parts = distinct.select(F.col("doc_id").alias("first"), F.explode("segments").alias("segment"))
     centres = parts.groupBy("segment").agg(F.min("first").alias("centre"), F.max("first").alias("last")).where("centre < last")
     families = materialize(parts.join(centres, "segment").where("centre < first").select(
         "centre", F.col("first").alias("doc_id")).distinct(), "families")
@@ -187,6 +189,6 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     tokens = materialize(_tokens(docs.join(wanted, "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]), "tokens")
     groups = components(_family_links(families, tokens, percent))
     component = F.coalesce("component", "first", "doc_id")
-    return (sets.select("doc_id", *whole).join(classes.select(*whole, "first"), whole, "left")
+    return (sets.select("doc_id", *whole).join(classes, whole, "left")
             .join(groups, F.col("first") == F.col("node"), "left")
             .select("doc_id", "n_shingles", component.alias("component_id")))
