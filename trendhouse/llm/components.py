@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendhouse.operators.materialize import materialize
+from trendhouse.operators.materialize import discard, materialize
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -37,6 +37,8 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        now = materialize(_small_star(_large_star(now).distinct()).distinct(), "links")
+        hung = materialize(_small_star(_large_star(now).distinct()).distinct(), "links")
+        discard(now)
+        now = hung
     roots = now.select("low").distinct()
     return now.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots.select("low", "low"))

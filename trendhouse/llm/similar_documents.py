@@ -23,7 +23,7 @@ from trendhouse.llm.batches import map_batches
 from trendhouse.llm.components import components
 from trendhouse.llm.words import hash_runs, hash_words, mix
 from trendhouse.operators.joins import bounded_broadcast
-from trendhouse.operators.materialize import materialize
+from trendhouse.operators.materialize import discard, materialize
 
 SHINGLE_WORDS, PERCENT = 5, 80
 #: Documents of a group whose token matrix is made at once.
@@ -68,21 +68,27 @@ def segments(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles``, two hashes of the whole set, and its segments."""
+def _sets(docs: DataFrame, words: int) -> DataFrame:
+    """``doc_id, n_shingles`` and two hashes of the whole set."""
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingles(text, words) for text in batch.column(1).to_pylist()]
-        cut = [segments(tokens, percent).view(np.int64) for tokens in sets]
         sums = [(tokens.sum(dtype=np.uint64), mix(tokens).sum(dtype=np.uint64)) for tokens in sets]
-        offsets = np.cumsum([0, *map(len, cut)]).astype(np.int32)
         return pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(map(len, sets), pa.int64()),
-             *(pa.array(np.array(column, np.uint64).view(np.int64)) for column in zip(*sums)),
-             pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(cut)))],
-            names=["doc_id", "n_shingles", "sum", "mixed", "segments"])
+             *(pa.array(np.array(column, np.uint64).view(np.int64)) for column in zip(*sums))],
+            names=["doc_id", "n_shingles", "sum", "mixed"])
 
-    return map_batches(docs.select("doc_id", "text"), run,
-                       "doc_id long, n_shingles long, sum long, mixed long, segments array<long>")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, n_shingles long, sum long, mixed long")
+
+
+def _segments(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``first, segment`` for each segment of each document's set."""
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        cut = [segments(shingles(text, words), percent).view(np.int64) for text in batch.column(1).to_pylist()]
+        firsts = np.repeat(batch.column(0).to_numpy(), [len(found) for found in cut])
+        return pa.RecordBatch.from_arrays([pa.array(firsts), pa.array(np.concatenate(cut))], names=["first", "segment"])
+
+    return map_batches(docs.select("doc_id", "text"), run, "first long, segment long")
 
 
 def _tokens(docs: DataFrame, words: int) -> DataFrame:
@@ -174,12 +180,13 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     whole = ["n_shingles", "sum", "mixed"]
-    sets = materialize(_sets(docs, words, percent), "shingle-sets")
+    sets = materialize(_sets(docs, words), "shingle-sets")
     filled = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = materialize(filled.groupBy(*whole).agg(F.min("doc_id").alias("first")), "set-classes")
     copies = filled.select("doc_id", *whole).join(classes, whole).where("doc_id > first").select("doc_id").distinct()
-    distinct = filled.join(bounded_broadcast(copies), "doc_id", "left_anti")
-    parts = distinct.select(F.col("doc_id").alias("first"), F.explode("segments").alias("segment"))
+    distinct = docs.where("doc_id IS NOT NULL").join(bounded_broadcast(copies), "doc_id", "left_anti")
+    # Segments take more room than texts.  They are made twice, for the centres and for the families, and not stored.
+    parts = _segments(distinct, words, percent)
     centres = parts.groupBy("segment").agg(F.min("first").alias("centre"), F.max("first").alias("last")).where("centre < last")
     families = materialize(parts.join(centres, "segment").where("centre < first").select(
         "centre", F.col("first").alias("doc_id")).distinct(), "families")
@@ -188,6 +195,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     wanted = bounded_broadcast(wanted)
     tokens = materialize(_tokens(docs.join(wanted, "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]), "tokens")
     groups = components(_family_links(families, tokens, percent))
+    discard(families, tokens)
     component = F.coalesce("component", "first", "doc_id")
     return (sets.select("doc_id", *whole).join(classes, whole, "left")
             .join(groups, F.col("first") == F.col("node"), "left")
