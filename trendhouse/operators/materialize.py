@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 
 from trendhouse.session import work_dir
 
+#: Lets Spark delete the shuffle files of a query when it ends; the written copy takes their place.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders written by this process, by the table that reads each of them.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -22,7 +24,12 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    earlier = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(_CLEANUP) if earlier is None else spark.conf.set(_CLEANUP, earlier)
     table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table
