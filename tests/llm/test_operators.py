@@ -67,6 +67,39 @@ def test_line_dedup(spark):
     assert {key: kept[key] for key in (None, 901, 902, 903)} == dict(ODD[:4])
 
 
+def word_edits(one, other):
+    row = list(range(len(other) + 1))
+    for n, word in enumerate(one, 1):
+        last, row[0] = row[0], n
+        for k, against in enumerate(other, 1):
+            last, row[k] = row[k], min(row[k] + 1, row[k - 1] + 1, last + (word != against))
+    return row[-1]
+
+
+def test_line_dedup_misses_no_similar_line(spark):
+    rng, lines = random.Random(4), []
+    letters_only = lambda count: ["".join(rng.choices("abcdefgh", k=rng.choice((1, 2, 5)))) for _ in range(count)]
+    for size in (5, 6, 9, 10, 15, 20, 40, 70, 100):
+        for _ in range(4):
+            base = letters_only(size)
+            lines.append(base)
+            for edits in (size // 5, size // 5, size // 5 + 1):
+                text = list(base)
+                for place in rng.sample(range(size), edits):
+                    text[place] = "new" + "".join(rng.choices("xyz", k=9))
+                lines.append(text)
+    rng.shuffle(lines)
+    group = list(range(len(lines)))
+    for a, one in enumerate(lines):
+        for b in range(a):
+            longest = max(len(one), len(lines[b]))
+            if abs(len(one) - len(lines[b])) * 5 <= longest and word_edits(one, lines[b]) * 5 <= longest:
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    docs = documents(spark, [(n, " ".join(line)) for n, line in enumerate(lines)])
+    kept = {r.doc_id for r in deduplicate_lines(docs).where("text <> ''").collect()}
+    assert kept == set(group)
+
+
 def test_packing(spark):
     docs = [*((n, " ".join(words(n * 17, n))) for n in range(1, 40)), *ODD]
     vocabulary = jobs.word_vocabulary(os.environ["TOKENIZER_DIR"])
