@@ -100,6 +100,16 @@ def test_line_dedup_misses_no_similar_line(spark):
     assert kept == set(group)
 
 
+def test_line_dedup_links_lines_that_differ_from_the_first(spark):
+    """All lines share a word pair, but each is similar to one other only."""
+    rng, rows = random.Random(5), []
+    for n in range(12):
+        text = ["rare", "pair", *("".join(rng.choices("abcdefgh", k=7)) for _ in range(8))]
+        rows += [(2 * n, " ".join(text)), (2 * n + 1, " ".join([*text[:-1], "other"]))]
+    kept = deduplicate_lines(documents(spark, rows)).where("text <> ''").collect()
+    assert {r.doc_id for r in kept} == set(range(0, 24, 2))
+
+
 def test_packing(spark):
     docs = [*((n, " ".join(words(n * 17, n))) for n in range(1, 40)), *ODD]
     vocabulary = jobs.word_vocabulary(os.environ["TOKENIZER_DIR"])
