@@ -152,6 +152,17 @@ def test_pseudonyms(spark):
     assert {key: new[key] for key, _ in ODD} == dict(ODD)
 
 
+def test_cards_beside_other_digits(spark):
+    """The card numbers are made up for the test."""
+    card, grouped = "4041894974608795", "4041 8949 7460 8795"
+    texts = [f"{card} 12/27", f"{card} 123", f"17 {card}", f"{grouped} 123", f"{grouped} 12/27", f"17 {grouped}", grouped.replace(" ", "-")]
+    new = {r.doc_id: r.text for r in pseudonymize(documents(spark, list(enumerate(texts))), "key").collect()}
+    for n, text in enumerate(texts):
+        assert not any(value in new[n] for value in (card, grouped, texts[-1])), text
+        assert len(new[n]) == len(text)
+    assert new[0].endswith(" 12/27") and new[1].endswith(" 123") and new[2].startswith("17 ") and new[3].endswith(" 123")
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(n, " ".join([*words(80, n), *(["vilewordish"] * 3 if n % 4 == 0 else [])]), int(n % 4 == 0)) for n in range(400)]
     labelled = spark.createDataFrame(rows[:300], "doc_id long, text string, toxic int")

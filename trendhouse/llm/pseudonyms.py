@@ -21,7 +21,9 @@ _ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"
 _DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-])"
 _PHONE = r"(?<!\d)(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?!\d)"
 _SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-_CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+#: Digits in one piece, or in the groups that cards show, with the same separator between all of them.
+_CARD = r"(?<!\d)(?:\d{13,19}|" + "|".join(
+    rf"\d{{4}}(?:{mark}\d{{4}}){{3}}(?:{mark}\d{{3}})?|\d{{4}}{mark}\d{{6}}{mark}\d{{4,5}}" for mark in " -") + r")(?!\d)"
 PATTERN = "|".join((_EMAIL, _ADDRESS, _DATE, _SECURITY, _PHONE, _CARD))
 #: Days from 1900 on among which dates are permuted.
 _FIRST_DAY, _DAYS = "1900-01-01", (250, 292)
@@ -103,6 +105,12 @@ def check_digit(body: Column) -> Column:
 
 
 def _card(hit: Column, key: str) -> Column:
+    """The new card number; three digits after four groups of four may be a security code, which stays."""
+    return F.coalesce(_card_number(hit, key), F.when(hit.rlike(r"^(?:\d{4}[ -]){4}\d{3}$"), F.concat(
+        _card_number(F.substring(hit, 1, 19), key), F.substring(hit, 20, 4))))
+
+
+def _card_number(hit: Column, key: str) -> Column:
     """Keeps the first digit, which tells the kind of card; null if the check digit is wrong."""
     digits = _digits(hit)
     body = F.substring(digits, F.lit(1), F.length(digits) - 1)
