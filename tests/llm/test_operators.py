@@ -163,6 +163,17 @@ def test_cards_beside_other_digits(spark):
     assert new[0].endswith(" 12/27") and new[1].endswith(" 123") and new[2].startswith("17 ") and new[3].endswith(" 123")
 
 
+def test_phone_numbers_of_other_countries(spark):
+    """The phone numbers are made up for the test."""
+    phones = ["+49 170 1234567", "+44 20 7946 0958", "+33 6 12 34 56 78", "+34 612 345 678", "2125551234", "+12125551234", "+44 (0)20 7946 0958"]
+    others = ["+999 12", "1700000000", "+1", "11045678901"]
+    rows = [(n, f"call {text}, please") for n, text in enumerate(phones + others)]
+    new = {r.doc_id: r.text for r in pseudonymize(documents(spark, rows), "key").collect()}
+    for n, text in rows:
+        assert (new[n] == text) == (n >= len(phones)), text
+        assert len(new[n]) == len(text) and new[n][:8] == text[:8]
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(n, " ".join([*words(80, n), *(["vilewordish"] * 3 if n % 4 == 0 else [])]), int(n % 4 == 0)) for n in range(400)]
     labelled = spark.createDataFrame(rows[:300], "doc_id long, text string, toxic int")

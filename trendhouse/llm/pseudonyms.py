@@ -19,7 +19,14 @@ ROUNDS = 8
 _EMAIL = r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+"
 _ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)"
 _DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-])"
-_PHONE = r"(?<!\d)(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?!\d)"
+#: Country codes that are given out.
+_COUNTRY = (r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+            r"|(?:2[1-689]|3[578]|42|5[09]|6[789]|8[0578]|9[679])\d)")
+#: North American numbers with separators and without, then numbers of 8 to 15 digits with a country code.
+_PHONE = "|".join((
+    r"(?<!\d)(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?!\d)",
+    r"(?<![\d.,-])(?:\+?1[ .-]?)?[2-9][0-8]\d[2-9]\d{6}(?![.,-]?\d)",
+    rf"(?<![\w+])\+(?={_COUNTRY})\d(?:[ ./-]?\(?\d\)?){{7,14}}(?!\d)"))
 _SECURITY = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 #: Digits in one piece, or in the groups that cards show, with the same separator between all of them.
 _CARD = r"(?<!\d)(?:\d{13,19}|" + "|".join(
@@ -130,7 +137,7 @@ def _address(hit: Column, key: str) -> Column:
 
 
 def _phone(hit: Column, key: str) -> Column:
-    """Keeps the country and area code and the next digit, so that the number stays valid."""
+    """Permutes the last six digits; country and area code stay, so that the number stays valid."""
     digits = _digits(hit)
     kept = F.length(digits) - 6
     return _refilled(hit, F.concat(F.substring(digits, F.lit(1), kept),
