@@ -174,6 +174,16 @@ def test_phone_numbers_of_other_countries(spark):
         assert len(new[n]) == len(text) and new[n][:8] == text[:8]
 
 
+def test_toxicity_with_many_rare_insults(spark):
+    """Each insult, made up for the test, is in one or two of a hundred toxic texts."""
+    rng = random.Random(8)
+    insults = ["".join(rng.choices("klmnopqrstuvwxyz", k=9)) for _ in range(60)]
+    rows = [(n, " ".join([*words(80, n), *(rng.sample(insults, 1) * 2 if n % 2 else [])]), n % 2) for n in range(2400)]
+    labelled = spark.createDataFrame(rows[:2000], "doc_id long, text string, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(documents(spark, [row[:2] for row in rows[2000:]]), train_toxicity(labelled)).collect()}
+    assert sum((scores[n] >= 0.5) == bool(toxic) for n, _, toxic in rows[2000:]) >= 340
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(n, " ".join([*words(80, n), *(["vilewordish"] * 3 if n % 4 == 0 else [])]), int(n % 4 == 0)) for n in range(400)]
     labelled = spark.createDataFrame(rows[:300], "doc_id long, text string, toxic int")

@@ -23,8 +23,8 @@ from trendhouse.llm.batches import map_batches
 SAMPLE_TEXTS = 3_000
 WINDOW, STEP = 200, 180
 DICTIONARY_BYTES = 65536
-#: A beginning marks a class if this share of its texts has it, and so many times as often as others.
-MARK_SHARE, MARK_RATIO = 0.05, 12
+#: A beginning marks a class if its texts have it so many times as often as others.
+MARK_RATIO = 12
 _BEGINNINGS = (5, 6, 7, 9)
 TOXIC_FROM = 0.3
 
@@ -40,9 +40,19 @@ def _beginnings(text: bytes) -> set[bytes]:
 
 def marks(own: Counter, own_texts: int, others: Counter, other_texts: int) -> list[bytes]:
     """Beginnings typical of a class, the most telling last; of those that extend each other, the
-    longest that most of the texts still have."""
+    longest that most of the texts still have.
+
+    However rare a beginning is, it counts if chance would hardly bring one of all beginnings so often
+    into texts of this class.
+    """
+    share, least = own_texts / (own_texts + other_texts), np.log(len(own) + 1)
+
+    def evidence(n: int, rest: int) -> float:
+        """Logarithm of how much better the counts fit a share of their own than that of all texts."""
+        return n * np.log(n / (n + rest) / share) + (rest * np.log(rest / (n + rest) / (1 - share)) if rest else 0)
+
     odds = {part: (n + 0.5) / (own_texts + 1) * (other_texts + 1) / (others[part] + 0.5)
-            for part, n in own.items() if n >= MARK_SHARE * own_texts}
+            for part, n in own.items() if n > 1 and evidence(n, others[part]) > least}
     groups: dict[bytes, list[bytes]] = {}
     for part in sorted(part for part, value in odds.items() if value > MARK_RATIO):
         groups.setdefault(part[: _BEGINNINGS[0]], []).append(part)
