@@ -10,7 +10,7 @@ from trendhouse.llm import jobs
 from trendhouse.llm.components import components
 from trendhouse.llm.decontamination import drop_contaminated, find_contamination
 from trendhouse.llm.fingerprints import entropy_rarity, fingerprint_texts
-from trendhouse.llm.language_id import identify_language, train_language_models
+from trendhouse.llm.language_id import SLACK, identify_language, train_language_models
 from trendhouse.llm.line_dedup import deduplicate_lines
 from trendhouse.llm.packing import best_fit_plan, pack_documents
 from trendhouse.llm.pseudonyms import pseudonymize
@@ -214,6 +214,16 @@ def test_language_on_held_out_texts(spark):
     assert train_language_models(known.limit(0)) is None
 
 
+def test_language_limits_come_from_all_texts(spark):
+    rng = random.Random(9)
+    rare = [(n, "".join(rng.choices("klmnop", k=30)), f"rare{n}") for n in range(20)]
+    common = [(n, "".join(rng.choices("abcd", k=12)), "common") for n in range(20, 6020)]
+    models = train_language_models(spark.createDataFrame(rare + common, "doc_id long, text string, lang string"))
+    for place, name in enumerate(models.names):
+        bits = sorted(models.cross_entropy(text)[place] for _, text, lang in rare + common if lang == name)
+        assert models.limits[place] == pytest.approx(SLACK * bits[-(len(bits) // 1000) - 1], rel=0.01)
+
+
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents(spark, copies, length, percent):
     sets = {}

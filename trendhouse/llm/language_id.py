@@ -20,8 +20,6 @@ from trendhouse.llm.batches import map_batches, small_batches
 ORDER = 4
 #: N-grams kept for all languages together: the size of the model, not of what is counted.
 MODEL_NGRAMS = 1_000_000
-#: Texts whose cross-entropy sets the limits for rejection.
-CALIBRATION_TEXTS = 4_000
 #: Share of known texts within the limit, and how far beyond it a text is still accepted.
 KNOWN_SHARE, SLACK = 0.999, 1.3
 #: Distinct n-grams that a task gathers before it hands them on.
@@ -186,16 +184,21 @@ class LanguageModels:
             total += self._cost(grams[~found]).sum(axis=0)
         return total / len(grams)
 
-    def calibrate(self, texts: list[tuple[str, str]]) -> None:
-        """Set each language's limit from texts known to be in it."""
-        met: dict[str, list[float]] = {}
-        for lang, text in texts:
-            entropy = self.cross_entropy(text)
-            if entropy is not None:
-                met.setdefault(lang, []).append(entropy[self.names.index(lang)])
-        for place, name in enumerate(self.names):
-            if name in met:
-                self.limits[place] = SLACK * np.quantile(met[name], KNOWN_SHARE)
+    def calibrate(self, labelled: DataFrame) -> None:
+        """Set each language's limit from all texts known to be in it."""
+        shared = labelled.sparkSession.sparkContext.broadcast(self)
+
+        def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+            models, langs = shared.value, batch.column(0).to_pylist()
+            found = [models.cross_entropy(text) if lang in models.names else None
+                     for lang, text in zip(langs, batch.column(1).to_pylist())]
+            own = [None if all_bits is None else float(all_bits[models.names.index(lang)]) for lang, all_bits in zip(langs, found)]
+            return pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.float64())], names=["lang", "bits"])
+
+        known = map_batches(labelled.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL"), run, "lang string, bits double")
+        limits = known.where("bits IS NOT NULL").groupBy("lang").agg(F.percentile_approx("bits", KNOWN_SHARE, 100_000))
+        for lang, limit in limits.collect():
+            self.limits[self.names.index(lang)] = SLACK * limit
 
     def predict(self, text: str | None) -> tuple[str, float, float | None, bool]:
         """Language, how clearly it beats the others (0 to 1), its cross-entropy, and if it is rejected."""
@@ -207,17 +210,14 @@ class LanguageModels:
         return self.names[best], float(score), float(entropy[best]), bool(entropy[best] > self.limits[best])
 
 
-def train_language_models(labelled: DataFrame, model_ngrams: int = MODEL_NGRAMS,
-                          calibration_texts: int = CALIBRATION_TEXTS) -> LanguageModels | None:
+def train_language_models(labelled: DataFrame, model_ngrams: int = MODEL_NGRAMS) -> LanguageModels | None:
     """Fit a model for each ``lang`` on the n-grams of all its texts; None if nothing is labelled."""
     kept = most_frequent(count_ngrams(labelled), model_ngrams).toPandas()
     if kept.empty:
         return None
     models = LanguageModels({
         lang: (rows["ngram"].to_numpy().view(np.uint64), rows["n"].to_numpy()) for lang, rows in kept.groupby("lang")})
-    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    share = min(1.0, calibration_texts / max(1, known.count()))
-    models.calibrate([tuple(row) for row in known.sample(share, seed=1).collect() if row.lang in models.names])
+    models.calibrate(labelled)
     return models
 
 
