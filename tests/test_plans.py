@@ -42,3 +42,14 @@ def test_staging_scan_prunes_columns_for_quarantine(spark, sf001, capsys):
     assert scans
     for line in scans:
         assert "description" not in line and "tags" not in line and "title" not in line
+
+
+def test_every_row_without_category_name_gets_a_suggestion(spark):
+    from trendhouse.plans.category_model import suggest_categories
+    row = lambda n, video, category, name: ("2020-01-01", "US", "f", n, video, f"{'song' if n % 2 else 'goal'} title", None, "text", category, name)
+    named = [row(n, f"v{n}", 10 + n % 2, "name") for n in range(40)]
+    unnamed = [row(100, "v1", 99, None), row(101, "v1", None, None), row(102, None, 99, None), row(103, "new", 99, None)]
+    accepted = spark.createDataFrame(named + unnamed, "snapshot_date string, country_code string, source_file string, source_row int, "
+                                     "video_id string, title string, tags string, description string, category_id int, category_name string")
+    found = {r.source_row: r.suggested_category_id for r in suggest_categories(accepted).collect()}
+    assert found == {100: 10, 101: 11, 102: 10, 103: 11}

@@ -77,6 +77,6 @@ def channel_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggested categories, learned from named rows, for videos with an unlisted or missing category."""
+    """Suggested categories, learned from named rows, for rows with an unlisted or missing category."""
     from trendhouse.plans.category_model import suggest_categories
     return suggest_categories(common.batch(spark, data_dir).accepted)
