@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from trendhouse.llm import jobs
 from trendhouse.llm.components import components
 from trendhouse.llm.decontamination import drop_contaminated, find_contamination
@@ -224,6 +225,12 @@ def test_language_limits_come_from_all_texts(spark):
         assert models.limits[place] == pytest.approx(SLACK * bits[-(len(bits) // 1000) - 1], rel=0.01)
 
 
+def test_pipeline_stages_keep_documents_without_id(spark):
+    docs = spark.createDataFrame([(n or None, " ".join(words(60, n)), "one") for n in range(30)], "doc_id long, text string, lang string")
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.one_of_each_group):
+        assert stage(spark, docs, "").where("doc_id IS NULL").count() == 1
+
+
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents(spark, copies, length, percent):
     sets = {}
