@@ -13,12 +13,22 @@ from trendhouse.schemas import LOAD_ORDER, STORED_NAMES
 from trendhouse.sources.raw import read_raw_rows
 
 
+def fresh_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of a delivered table, read anew even if an earlier job of the session keeps rows of it.
+
+    Spark finds persisted rows by the path behind them, so that a replaced file would go unnoticed.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    spark.catalog.refreshByPath(path)
+    return path
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(fresh_path(spark, data_dir, name))
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_rows(spark, f"{data_dir.rstrip('/')}/trending_rows.parquet")
+    return read_raw_rows(spark, fresh_path(spark, data_dir, "trending_rows"))
 
 
 def category_lists(spark: SparkSession, data_dir: str) -> DataFrame:
