@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendhouse.llm.decontamination import find_contamination
+from trendhouse.llm.exact_duplicates import exact_duplicates
 from trendhouse.llm.language_id import identify_language, train_language_models
 from trendhouse.llm.line_dedup import deduplicate_lines
 from trendhouse.llm.packing import pack, token_pieces
 from trendhouse.llm.pseudonyms import pseudonymize
 from trendhouse.llm.repeats import remove_repeats
 from trendhouse.llm.similar_documents import similar_documents
+from trendhouse.llm.token_alignment import align_tokens, score_links
 from trendhouse.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity
 from trendhouse.llm.url_filter import Rule, judge_urls
 from trendhouse.operators.materialize import materialize
@@ -100,3 +102,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with only the first of equal or similar lines left."""
     return deduplicate_lines(table(spark, data_dir, "documents"))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays."""
+    return exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How well the tokens of two public vocabularies fit each other in each document.
+
+    The vocabularies are in ``folder`` (``$TOKENIZER_DIR`` if none is given).
+    """
+    files = Path(folder or os.environ["TOKENIZER_DIR"])
+    aligned = align_tokens(table(spark, data_dir, "documents"), (files / "byte_bpe_50k.json").read_text(encoding="utf-8"),
+                           (files / "piece_bpe_32k.model").read_bytes())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_links(materialize(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens"))
