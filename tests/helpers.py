@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLE_NAMES = ["trending_rows", "landing_files", "category_lists", "wh_channel", "wh_category",
-               "wh_video", "wh_time", "wh_views"]
+               "wh_video", "wh_time", "wh_views", "publish_runs"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

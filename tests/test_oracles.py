@@ -51,6 +51,9 @@ CASES = [
     ("conform_schema", staging.conform_schema, sql.CONFORM_SCHEMA, None),
     ("fact_views_by_country", warehouse.fact_views_by_country, sql.FACT_VIEWS_BY_COUNTRY, None),
     ("insert_if_absent", warehouse.insert_if_absent, sql.INSERT_IF_ABSENT, None),
+    ("record_trace", warehouse.record_trace, sql.RECORD_TRACE, None),
+    ("video_history_load", staging.video_history_load, sql.VIDEO_HISTORY_LOAD, None),
+    ("publish_history", staging.publish_history, sql.PUBLISH_HISTORY, None),
 ]
 
 

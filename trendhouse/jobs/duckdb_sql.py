@@ -520,3 +520,83 @@ INSERT_IF_ABSENT = LOAD_CTE + """
 SELECT video_sk, trending_date, views, likes, dislikes, comment_count, country_code FROM wh_views
 UNION ALL SELECT * FROM new_facts
 """
+
+# Facts that the load took from the April drops of Japan, and the next record for each of them.
+DROP_WITHDRAWAL = LOAD_CTE + """, complete AS (
+  SELECT v.video_sk, """ + _date("a.trending_date") + """ AS day, a.*,
+         a.country_code = 'JP' AND a.snapshot_date BETWEEN DATE '2025-04-01' AND DATE '2025-04-30' AS withdrawn
+  FROM accepted a JOIN all_videos v ON v.video_id = a.video_id
+  WHERE """ + _date("a.trending_date") + """ IS NOT NULL AND a.views IS NOT NULL
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY video_sk, day ORDER BY """ + _ORDER + """) AS place,
+         row_number() OVER (PARTITION BY video_sk, day, withdrawn ORDER BY """ + _ORDER + """) AS among_remaining
+  FROM complete
+)
+SELECT t.video_sk, t.day AS trending_date, CASE WHEN r.day IS NULL THEN 'removed' ELSE 'replaced' END AS action,
+       t.views AS old_views, r.views AS new_views, r.country_code AS new_country
+FROM placed t LEFT JOIN placed r
+  ON r.video_sk = t.video_sk AND r.day = t.day AND NOT r.withdrawn AND r.among_remaining = 1
+WHERE t.place = 1 AND t.withdrawn
+  AND NOT EXISTS (SELECT 1 FROM wh_views w WHERE w.video_sk = t.video_sk AND w.trending_date = t.day)
+"""
+
+RECORD_TRACE = LOAD_CTE + """, records AS (
+  SELECT DISTINCT s.source_file, s.source_row, s.snapshot_date, s.country_code, s.video_id, v.video_sk,
+         """ + _date("s.trending_date") + """ AS day, s.views,
+         s.source_file IN (SELECT source_file FROM quarantined) AS rejected
+  FROM staged s LEFT JOIN all_videos v ON v.video_id = s.video_id
+), judged AS (
+  SELECT r.*, CASE WHEN rejected THEN 'rejected_file' WHEN r.video_sk IS NULL THEN 'unknown_video'
+                   WHEN day IS NULL THEN 'no_date' WHEN r.views IS NULL THEN 'no_views'
+                   WHEN w.video_sk IS NOT NULL THEN 'stored' END AS reason
+  FROM records r LEFT JOIN wh_views w ON w.video_sk = r.video_sk AND w.trending_date = r.day
+), placed AS (
+  SELECT *, row_number() OVER w AS place, first_value(source_file) OVER w AS first_file, first_value(source_row) OVER w AS first_row
+  FROM judged WHERE reason IS NULL WINDOW w AS (PARTITION BY video_sk, day ORDER BY """ + _ORDER + """)
+)
+SELECT source_file, source_row, video_id, reason AS outcome, NULL AS winner_file, NULL AS winner_row
+FROM judged WHERE reason IS NOT NULL
+UNION ALL
+SELECT source_file, source_row, video_id, CASE place WHEN 1 THEN 'loaded' ELSE 'superseded' END,
+       CASE WHEN place > 1 THEN first_file END, CASE WHEN place > 1 THEN first_row END
+FROM placed
+"""
+
+VIDEO_HISTORY_LOAD = STAGED_CTE + """, states AS (
+  SELECT video_id, snapshot_date, title, channel_title, category_id FROM accepted WHERE video_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY video_id, snapshot_date
+                             ORDER BY country_code DESC, source_file DESC, source_row DESC) = 1
+), changes AS (
+  SELECT * FROM states WINDOW w AS (PARTITION BY video_id ORDER BY snapshot_date)
+  QUALIFY row_number() OVER w = 1 OR title IS DISTINCT FROM lag(title) OVER w
+       OR channel_title IS DISTINCT FROM lag(channel_title) OVER w OR category_id IS DISTINCT FROM lag(category_id) OVER w
+)
+SELECT video_id, row_number() OVER w AS version, title, channel_title, category_id, snapshot_date AS valid_from,
+       lead(snapshot_date) OVER w - 1 AS valid_to
+FROM changes WINDOW w AS (PARTITION BY video_id ORDER BY snapshot_date)
+"""
+
+PUBLISH_HISTORY = STAGED_CTE + """, written AS (
+  SELECT r.run_id, r.run_date, r.started_at, substr(t.file_name, 1, 2) AS country_code, count(*) AS rows
+  FROM publish_runs r JOIN trending_rows t ON t.file_modified <= r.started_at
+   AND CAST(strptime(regexp_extract(t.file_name, '([0-9]{4}_[0-9]{2}_[0-9]{2})', 1), '%Y_%m_%d') AS DATE) = r.run_date
+  GROUP BY ALL
+)
+SELECT run_date, country_code, arg_max(rows, (started_at, run_id)) AS rows, count(*) AS publishes,
+       count(*) > 1 AS replaced, max(started_at) AS last_published_at
+FROM written GROUP BY run_date, country_code
+"""
+
+CATEGORY_LIST_RECONCILE = """
+WITH items AS (
+  SELECT substr(file_name, 1, 2) AS country_code, unnest(items) AS item, generate_subscripts(items, 1) AS pos FROM category_lists
+), listed AS (
+  SELECT country_code, TRY_CAST(item.id AS INTEGER) AS category_id, arg_max(struct_pack(name := item.snippet.title), pos).name AS name
+  FROM items WHERE TRY_CAST(item.id AS INTEGER) IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(l.category_id, w.category_id) AS category_id, any_value(w.category_name) AS stored_name,
+       coalesce(list_sort(list(DISTINCT country_code) FILTER (WHERE country_code IS NOT NULL)), []) AS countries,
+       coalesce(list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)), []) AS names,
+       coalesce(bool_or(name <> w.category_name), false) AS differs
+FROM listed l FULL JOIN wh_category w ON w.category_id = l.category_id GROUP BY 1
+"""

@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 
 from trendhouse.functions.text import country_of_file, parse_trending_date, snapshot_date_of_file
 from trendhouse.jobs import common
-from trendhouse.operators.materialize import materialize
+from trendhouse.operators.materialize import materialize, persist_fresh
 from trendhouse.plans import reports
+from trendhouse.plans.publishing import create_log, publish_due_runs, publish_report, read_log
+from trendhouse.plans.quality import accepted_rows
 from trendhouse.plans.quality import file_quarantine as quarantine_plan
 from trendhouse.plans.quality import missing_value_counts
 from trendhouse.plans.staging import category_list_check as list_check_plan
-from trendhouse.plans.staging import staged_view
+from trendhouse.plans.staging import require_category_lists, stage_rows, staged_view
 from trendhouse.schemas import RAW_FIELDS
 from trendhouse.session import work_dir
 from trendhouse.sources.categories import flatten_categories
+from trendhouse.sources.history import create_history, load_history, read_history
 from trendhouse.sources.staged import read_snapshot, select_snapshot, stage_and_keep, write_snapshot
 
 
@@ -76,6 +79,28 @@ def snapshot_publish(spark: SparkSession, data_dir: str, run_date: str = "2025-0
     return publish_snapshot(staged, run_date, work_dir(spark, "published"))
 
 
+def publish_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do every listed publish run into an empty destination; return what is published per date and country."""
+    raw, lists = common.raw_rows(spark, data_dir), common.category_lists(spark, data_dir)
+    require_category_lists(raw, lists)
+    log = create_log(spark, work_dir(spark, "publish-log"))
+    publish_due_runs(stage_rows(raw, lists, keep=("file_modified",)), common.table(spark, data_dir, "publish_runs"),
+                     work_dir(spark, "published"), log)
+    return publish_report(read_log(spark, log))
+
+
+def video_history_load(spark: SparkSession, data_dir: str, split_date: str = "2025-04-15") -> DataFrame:
+    """Load the drops up to ``split_date`` into a new history of videos, then the later ones; return it."""
+    staged = persist_fresh(common.staged(spark, data_dir))
+    accepted = accepted_rows(staged, quarantine_plan(staged))
+    path = create_history(spark, work_dir(spark, "video-history"))
+    early = F.col("snapshot_date") <= F.lit(split_date).cast("date")
+    for drops in (accepted.where(early), accepted.where(~early)):
+        load_history(drops, path)
+    staged.unpersist()
+    return read_history(spark, path)
+
+
 def category_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_categories(common.category_lists(spark, data_dir))
 

@@ -24,6 +24,8 @@ from trendhouse.plans.load import empty_tables, load_warehouse
 from trendhouse.plans.quality import duplicate_keys, orphans
 from trendhouse.plans.reports import first_row_per_video_day, star_view
 from trendhouse.plans.staging import require_category_lists, stage_rows
+from trendhouse.plans.trace import trace_records
+from trendhouse.plans.withdrawal import withdraw_drops
 from trendhouse.schemas import LOAD_ORDER, SOURCE_ORDER, TABLES
 from trendhouse.session import work_dir
 from trendhouse.sources.staged import stage_and_keep
@@ -143,6 +145,12 @@ def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("video_id").alias("videos"))
 
 
+def record_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each raw record in the load of the archive, and why."""
+    b = common.batch(spark, data_dir)
+    return trace_records(b.staged, b.quarantine, b.loaded("dim_video"), b.stored["fact_views"])
+
+
 def fact_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming facts whose key is stored, with both view counts and whether all values agree."""
     b = common.batch(spark, data_dir)
@@ -311,6 +319,16 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read("fact_views")
 
 
+def drop_withdrawal(spark: SparkSession, data_dir: str, country: str = "JP", from_date: str = "2025-04-01",
+                    to_date: str = "2025-04-30", loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Load the archive, then withdraw a country's drops; return the facts that this changes."""
+    wh, staged_path = seeded_warehouse(spark, data_dir), work_dir(spark, "staged")
+    staged = stage_and_keep(common.staged(spark, data_dir), staged_path)
+    load_warehouse(staged, wh, loaded_at)
+    staged.unpersist()
+    return withdraw_drops(spark, staged_path, wh, country, from_date, to_date)
+
+
 def trending_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
     t = loaded_tables(spark, data_dir)
     return star_view(t["fact_views"], t["dim_video"], t["dim_channel"], t["dim_category"], t["dim_time"])

@@ -142,7 +142,7 @@ def load_facts(accepted: DataFrame, wh: Warehouse,
 
     Files with a complete row whose date is missing from the date dimension
     add no facts and are returned.  The anti join against stored facts only
-    reads stored facts within the batch's date range.
+    reads the months of the batch's dates.
     """
     fact_key = fact_key or model.FACT_KEY
     complete = model.complete_rows(accepted, wh.read("dim_video"))
@@ -152,10 +152,7 @@ def load_facts(accepted: DataFrame, wh: Warehouse,
                               "fk-rejected")
     complete = complete.join(fk_rejected.select("source_file"), "source_file", "left_anti")
     candidates = persist_fresh(model.fact_candidates(complete, fact_key))
-    stored = wh.read("fact_views")
-    low, high = candidates.agg(F.min("trending_date"), F.max("trending_date")).first()
-    if low is not None:
-        stored = stored.where(F.col("trending_date").between(low, high))
+    stored = wh.facts(*candidates.agg(F.min("trending_date"), F.max("trending_date")).first())
     new = model.new_facts(candidates, stored, fact_key)
     before = wh.count("fact_views")
     added = wh.append("fact_views", new)

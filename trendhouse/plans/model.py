@@ -148,9 +148,9 @@ def complete_rows(accepted: DataFrame, videos: DataFrame) -> DataFrame:
 def fact_candidates(complete: DataFrame, key: list[str] = FACT_KEY,
                     order: list[str] = SOURCE_ORDER) -> DataFrame:
     """One row per fact key: the first complete row; measures copied, never summed."""
-    cols = [c for c in MEASURES + ["country_code", "source_file"] if c not in key]
+    cols = [c for c in MEASURES + ["country_code", "source_file", "source_row"] if c not in key]
     first = first_per_key(complete, key, order, cols)
-    return first.select(*FACT_KEY, *MEASURES, "country_code", "source_file")
+    return first.select(*FACT_KEY, *MEASURES, "country_code", "source_file", "source_row")
 
 
 def new_facts(candidates: DataFrame, stored: DataFrame, key: list[str] = FACT_KEY) -> DataFrame:

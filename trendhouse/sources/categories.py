@@ -69,3 +69,19 @@ def list_countries(lists: DataFrame) -> DataFrame:
     return lists.select(
         F.regexp_extract("file_name", r"^(.*)_category_id\.json$", 1).alias("list_country")
     ).where(F.col("list_country") != "").distinct()
+
+
+def reconcile_categories(lists: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per category id: its stored name, the countries that list it, their names for it, and whether any differs.
+
+    ``lists`` are list documents and ``stored`` the category dimension, which is only read.  Names compare
+    exactly; ``differs`` is false for an id that isn't stored.
+    """
+    listed = flatten_categories(lists).groupBy("category_id").agg(
+        F.sort_array(F.collect_set("country_code")).alias("countries"), F.sort_array(F.collect_set("category_name")).alias("names"))
+    stored = stored.select(F.col("category_id").cast("int"), F.col("category_name").alias("stored_name"))
+    nothing = F.array().cast("array<string>")
+    both = listed.join(stored, "category_id", "full")
+    return both.select(
+        "category_id", "stored_name", F.coalesce("countries", nothing).alias("countries"), F.coalesce("names", nothing).alias("names"),
+        F.coalesce(F.exists("names", lambda name: name != F.col("stored_name")), F.lit(False)).alias("differs"))

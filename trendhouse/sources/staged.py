@@ -79,6 +79,18 @@ def select_snapshot(staged: DataFrame, run_date) -> DataFrame:
     return staged.where(F.col("snapshot_date") == F.lit(run_date).cast("date"))
 
 
+def empty_partitions(staged: DataFrame) -> None:
+    """Take all rows out of the partitions that ``staged`` reads whole; their folders stay.
+
+    ``staged`` is the dataset under filters on drop date and country only.
+    """
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+    nothing = staged.limit(0).drop(*PARTITION_COLUMNS).coalesce(1)
+    # One folder for each drop date and country.
+    for row in staged.select(folder.alias("folder")).distinct().collect():
+        nothing.write.mode("overwrite").parquet(row.folder)
+
+
 def _footer_schemas(batches):
     """Read the schema in each Parquet file's footer (runs inside tasks)."""
     import pandas as pd
