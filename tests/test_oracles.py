@@ -51,6 +51,10 @@ CASES = [
     ("conform_schema", staging.conform_schema, sql.CONFORM_SCHEMA, None),
     ("fact_views_by_country", warehouse.fact_views_by_country, sql.FACT_VIEWS_BY_COUNTRY, None),
     ("insert_if_absent", warehouse.insert_if_absent, sql.INSERT_IF_ABSENT, None),
+    ("country_overlap", reports.country_overlap, sql.COUNTRY_OVERLAP, None),
+    ("tag_trends", reports.tag_trends, sql.TAG_TRENDS, None),
+    ("daily_country_chart", reports.daily_country_chart, sql.DAILY_COUNTRY_CHART, None),
+    ("channel_growth", reports.channel_growth, sql.CHANNEL_GROWTH, None),
     ("record_trace", warehouse.record_trace, sql.RECORD_TRACE, None),
     ("video_history_load", staging.video_history_load, sql.VIDEO_HISTORY_LOAD, None),
     ("publish_history", staging.publish_history, sql.PUBLISH_HISTORY, None),

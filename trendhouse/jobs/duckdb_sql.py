@@ -133,8 +133,8 @@ new_channels AS (
   FROM first_video_rows v LEFT JOIN all_channels c ON c.channel_title = v.channel_title
 ), all_videos AS (
   SELECT video_sk, video_id, title, channel_id, CAST(category_id AS INTEGER) AS category_id,
-         publish_time FROM wh_video
-  UNION ALL SELECT video_sk, video_id, title, channel_id, category_id, publish_time FROM new_videos
+         publish_time, tags FROM wh_video
+  UNION ALL SELECT video_sk, video_id, title, channel_id, category_id, publish_time, tags FROM new_videos
 ), new_dates AS (
   SELECT d AS trending_date, strftime(d, '%a') AS day_of_week, CAST(month(d) AS VARCHAR) AS month,
          CAST(quarter(d) AS VARCHAR) AS quarter, year(d) AS year
@@ -600,3 +600,50 @@ SELECT coalesce(l.category_id, w.category_id) AS category_id, any_value(w.catego
        coalesce(bool_or(name <> w.category_name), false) AS differs
 FROM listed l FULL JOIN wh_category w ON w.category_id = l.category_id GROUP BY 1
 """
+
+COUNTRY_OVERLAP = STAGED_CTE + """, starts AS (
+  SELECT video_id, country_code, min(""" + _VALID + """) AS start FROM accepted
+  WHERE video_id IS NOT NULL AND """ + _VALID + """ IS NOT NULL GROUP BY ALL
+), countries AS (SELECT DISTINCT country_code FROM starts)
+SELECT a.country_code AS country_a, b.country_code AS country_b, count(y.start) AS shared,
+       count(*) FILTER (WHERE x.start < y.start) AS a_first, count(*) FILTER (WHERE x.start > y.start) AS b_first,
+       count(*) FILTER (WHERE x.start = y.start) AS same_day,
+       count(y.start) / (SELECT count(DISTINCT video_id) FROM starts s WHERE s.country_code IN (a.country_code, b.country_code)) AS similarity
+FROM countries a JOIN countries b ON a.country_code < b.country_code
+JOIN starts x ON x.country_code = a.country_code LEFT JOIN starts y ON y.country_code = b.country_code AND y.video_id = x.video_id
+GROUP BY a.country_code, b.country_code
+"""
+
+DAILY_COUNTRY_CHART = STAGED_CTE + """, firsts AS (
+  SELECT *, """ + _VALID + """ AS day FROM accepted
+  WHERE video_id IS NOT NULL AND views IS NOT NULL AND """ + _VALID + """ IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY video_id, day, country_code ORDER BY snapshot_date, source_file, source_row) = 1
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day, country_code ORDER BY views DESC, video_id) AS INTEGER) AS rank FROM firsts
+)
+SELECT r.day AS trending_date, r.country_code, r.rank, r.video_id, r.title, r.views, p.rank AS previous_rank
+FROM ranked r LEFT JOIN ranked p ON p.video_id = r.video_id AND p.country_code = r.country_code AND p.day = r.day - 1
+WHERE r.rank <= 10
+"""
+
+TAG_TRENDS = LOAD_CTE + """, parts AS (
+  SELECT video_sk, unnest(string_split(tags, '|')) AS part FROM all_videos WHERE tags <> '[none]'
+), opened AS (
+  SELECT video_sk, CASE WHEN starts_with(part, '"') THEN part[2:] ELSE part END AS part FROM parts
+), tagged AS (
+  SELECT DISTINCT video_sk, CASE WHEN ends_with(part, '"') THEN part[:-2] ELSE part END AS tag FROM opened
+)
+SELECT tag, year(f.trending_date) AS year, month(f.trending_date) AS month, count(DISTINCT f.video_sk) AS videos, sum(f.views) AS views
+FROM tagged JOIN all_facts f ON f.video_sk = tagged.video_sk WHERE tag <> '' GROUP BY ALL
+"""
+
+CHANNEL_GROWTH = LOAD_CTE + """, firsts AS (
+  SELECT video_sk, min(trending_date) AS first_day FROM all_facts GROUP BY video_sk
+)
+SELECT v.channel_id, year(f.trending_date) AS year, month(f.trending_date) AS month, any_value(c.channel_title) AS channel_title,
+       count(DISTINCT f.video_sk) FILTER (WHERE date_trunc('month', first_day) = date_trunc('month', f.trending_date)) AS new_videos,
+       sum(f.views) AS views
+FROM all_facts f JOIN firsts USING (video_sk) JOIN all_videos v ON v.video_sk = f.video_sk
+LEFT JOIN all_channels c ON c.channel_id = v.channel_id
+WHERE v.channel_id IS NOT NULL GROUP BY v.channel_id, 2, 3
+"""

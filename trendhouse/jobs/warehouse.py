@@ -114,7 +114,7 @@ def category_gate_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def video_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     b = common.batch(spark, data_dir)
-    ids = model.video_lookup(b.loaded("dim_video")).select("video_id").withColumn("_m", F.lit(True))
+    ids = b.video_keys.select("video_id").withColumn("_m", F.lit(True))
     rows = b.accepted.join(ids, "video_id", "left")
     return rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_m").isNotNull()).alias("matched"),
@@ -134,7 +134,7 @@ def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted file: rows read, valid dates, joined to a video, complete, fact keys, videos."""
     b = common.batch(spark, data_dir)
-    ids = model.video_lookup(b.loaded("dim_video")).select("video_id").withColumn("_j", F.lit(True))
+    ids = b.video_keys.select("video_id").withColumn("_j", F.lit(True))
     rows = b.accepted.withColumn("_d", model.parse_trending_date("trending_date")).join(ids, "video_id", "left")
     joined = F.col("_j").isNotNull()
     complete = joined & F.col("_d").isNotNull() & F.col("views").isNotNull()
@@ -148,7 +148,7 @@ def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each raw record in the load of the archive, and why."""
     b = common.batch(spark, data_dir)
-    return trace_records(b.staged, b.quarantine, b.loaded("dim_video"), b.stored["fact_views"])
+    return trace_records(b.staged, b.quarantine, b.video_keys, b.stored["fact_views"])
 
 
 def fact_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,9 +203,10 @@ FK_CHECKS = [
 ]
 
 
-def loaded_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def loaded_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Tables of the loaded warehouse; all of them if none is named."""
     b = common.batch(spark, data_dir)
-    return {t: b.loaded(t) for t in LOAD_ORDER}
+    return {t: b.loaded(t) for t in names or LOAD_ORDER}
 
 
 def foreign_key_check(spark: SparkSession, data_dir: str) -> DataFrame:

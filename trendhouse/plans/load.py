@@ -65,7 +65,16 @@ class LoadBatch:
 
     @cached_property
     def new_videos(self) -> DataFrame:
-        return model.new_videos(self.passing, self.stored["dim_video"], self.loaded("dim_channel"))
+        return model.new_videos(self.passing, self.stored["dim_video"], self.loaded("dim_channel"), self.new_video_keys)
+
+    @cached_property
+    def new_video_keys(self) -> DataFrame:
+        return model.new_video_keys(self.passing, self.stored["dim_video"])
+
+    @cached_property
+    def video_keys(self) -> DataFrame:
+        """Ids and keys of all videos, stored and new; their attributes needn't be built for it."""
+        return model.video_lookup(self.stored["dim_video"]).unionByName(self.new_video_keys)
 
     @cached_property
     def new_dates(self) -> DataFrame:
@@ -73,7 +82,7 @@ class LoadBatch:
 
     @cached_property
     def complete(self) -> DataFrame:
-        return model.complete_rows(self.accepted, self.loaded("dim_video"))
+        return model.complete_rows(self.accepted, self.video_keys)
 
     @cached_property
     def fact_candidates(self) -> DataFrame:

@@ -107,10 +107,16 @@ def new_video_rows(passing: DataFrame, stored: DataFrame) -> DataFrame:
     return anti_join(first, stored, ["video_id"])
 
 
-def new_videos(passing: DataFrame, stored: DataFrame, channels: DataFrame) -> DataFrame:
-    """New videos keyed above the stored maximum by video id order, linked to channels."""
-    rows = new_video_rows(passing, stored)
-    keyed = number_by_key(rows, "video_id", "video_sk", max_key(stored, "video_sk"))
+def new_video_keys(passing: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keys of new videos, above the stored maximum and in the order of their ids."""
+    ids = anti_join(passing.select("video_id").distinct(), stored, ["video_id"])
+    return number_by_key(ids, "video_id", "video_sk", max_key(stored, "video_sk"))
+
+
+def new_videos(passing: DataFrame, stored: DataFrame, channels: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """New videos with their keys (see ``new_video_keys``), linked to channels."""
+    keys = new_video_keys(passing, stored) if keys is None else keys
+    keyed = new_video_rows(passing, stored).join(keys, "video_id")
     lookup = channels.where(F.col("channel_title").isNotNull()).select("channel_title", "channel_id")
     linked = keyed.join(lookup, "channel_title", "left")
     return conform("dim_video", linked.withColumn("publish_time", iso_to_utc("publish_time")))

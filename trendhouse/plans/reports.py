@@ -127,6 +127,36 @@ def views_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("_q")[2].alias("p99"))
 
 
+def tags_of(tags: F.Column) -> F.Column:
+    """Distinct tags of a text such as ``"a"|"b"``; none for a null text and for ``[none]``."""
+    parts = F.transform(F.split(tags, r"\|", -1), lambda part: F.regexp_replace(part, r'^"|"\z', ""))
+    return F.when(tags != "[none]", F.array_distinct(F.filter(parts, lambda part: part != "")))
+
+
+def video_months(facts: DataFrame) -> DataFrame:
+    """Views of each video in each month, one small row for its days, and whether it is the video's first month."""
+    per = facts.groupBy("video_sk", F.trunc("trending_date", "month").alias("_month")).agg(F.sum("views").alias("views"))
+    first = F.min("_month").over(Window.partitionBy("video_sk"))
+    return per.select("video_sk", F.year("_month").alias("year"), F.month("_month").alias("month"), "views",
+                      (F.col("_month") == first).alias("is_first"))
+
+
+def tag_trends(facts: DataFrame, videos: DataFrame) -> DataFrame:
+    """Videos and views per tag and month; a tag repeated on one video counts once."""
+    tagged = videos.select("video_sk", F.explode(tags_of(F.col("tags"))).alias("tag"))
+    return video_months(facts).join(tagged, "video_sk").groupBy("tag", "year", "month").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum("views").alias("views"))
+
+
+def channel_growth(facts: DataFrame, videos: DataFrame, channels: DataFrame) -> DataFrame:
+    """Videos that trended for the first time, and views of all trending videos, per channel and month."""
+    owned = videos.where("channel_id IS NOT NULL").select("video_sk", "channel_id")
+    per = video_months(facts).join(owned, "video_sk").groupBy("channel_id", "year", "month").agg(
+        F.count_if("is_first").alias("new_videos"), F.sum("views").alias("views"))
+    return per.join(channels.select("channel_id", "channel_title"), "channel_id", "left").select(
+        "channel_id", "year", "month", "channel_title", "new_videos", "views")
+
+
 # --- reports over staged rows -----------------------------------------------
 
 def dated(rows: DataFrame) -> DataFrame:
@@ -144,6 +174,49 @@ def cross_country_videos(accepted: DataFrame) -> DataFrame:
     return per.where(F.col("countries") >= 2)
 
 
+def country_overlap(accepted: DataFrame) -> DataFrame:
+    """Videos that two countries share, and where these trended first, for every pair of countries.
+
+    A video has one start per country, so the pairs it adds to are bounded by the number of countries.
+    """
+    starts = (dated(accepted.where(F.col("video_id").isNotNull())).groupBy("video_id", "country_code")
+              .agg(F.min("date").alias("start")))
+    totals = starts.groupBy("country_code").agg(F.count(F.lit(1)).alias("videos"))
+    places = F.sort_array(F.collect_list(F.struct("country_code", "start")))
+
+    def pairs_of(places: str) -> F.Column:
+        """Each country with each of those after it."""
+        return F.flatten(F.transform(places, lambda a, i: F.transform(
+            F.slice(places, i + 2, F.size(places)), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+
+    shared = (starts.groupBy("video_id").agg(places.alias("places")).select(F.explode(pairs_of("places")).alias("pair"))
+              .groupBy(F.col("pair.a.country_code").alias("country_a"), F.col("pair.b.country_code").alias("country_b"))
+              .agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.col("pair.a.start") < F.col("pair.b.start")).alias("a_first"),
+                   F.count_if(F.col("pair.a.start") > F.col("pair.b.start")).alias("b_first")))
+    every = totals.agg(F.sort_array(F.collect_list(F.struct("country_code", "videos"))).alias("countries"))
+    every = every.select(F.explode(pairs_of("countries")).alias("pair")).select(
+        F.col("pair.a.country_code").alias("country_a"), F.col("pair.b.country_code").alias("country_b"),
+        (F.col("pair.a.videos") + F.col("pair.b.videos")).alias("both"))
+    return every.join(shared, ["country_a", "country_b"], "left").na.fill(0, ["shared", "a_first", "b_first"]).select(
+        "country_a", "country_b", "shared", "a_first", "b_first", (F.col("shared") - F.col("a_first") - F.col("b_first")).alias("same_day"),
+        (F.col("shared") / (F.col("both") - F.col("shared"))).alias("similarity"))
+
+
+def daily_country_chart(accepted: DataFrame, top: int = 10) -> DataFrame:
+    """The most viewed videos per day and country, with the rank that each had there the day before.
+
+    All videos are ranked before the chart is cut, so the previous rank may lie below it.
+    """
+    rows = dated(accepted.where("video_id IS NOT NULL AND views IS NOT NULL"))
+    first = first_per_key(rows, ["video_id", "date", "country_code"], ["snapshot_date", "source_file", "source_row"], ["title", "views"])
+    place = Window.partitionBy("date", "country_code").orderBy(F.desc("views"), "video_id")
+    ranked = first.withColumn("rank", F.row_number().over(place))
+    before = F.lag(F.struct("date", "rank")).over(Window.partitionBy("country_code", "video_id").orderBy("date"))
+    chart = ranked.withColumn("_before", before).where(F.col("rank") <= top)
+    return chart.select(F.col("date").alias("trending_date"), "country_code", "rank", "video_id", "title", "views",
+                        F.when(F.col("_before.date") == F.date_sub("date", 1), F.col("_before.rank")).alias("previous_rank"))
+
+
 def late_rows_report(accepted: DataFrame) -> DataFrame:
     rows = dated(accepted).withColumn("_lag", F.date_diff("snapshot_date", "date"))
     late = F.col("_lag") > 1
