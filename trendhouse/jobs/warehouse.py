@@ -19,7 +19,7 @@ from trendhouse.jobs import common
 from trendhouse.operators.dedup import first_per_key as first_row
 from trendhouse.operators.joins import anti_join
 from trendhouse.operators.keys import max_key, number_by_key
-from trendhouse.plans import model
+from trendhouse.plans import model, reports
 from trendhouse.plans.load import empty_tables, load_warehouse
 from trendhouse.plans.quality import duplicate_keys, orphans
 from trendhouse.plans.reports import first_row_per_video_day, star_view
@@ -132,17 +132,9 @@ def first_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per accepted file: rows read, valid dates, joined to a video, complete, fact keys, videos."""
+    """How many rows of each accepted file survive each step of the fact load."""
     b = common.batch(spark, data_dir)
-    ids = b.video_keys.select("video_id").withColumn("_j", F.lit(True))
-    rows = b.accepted.withColumn("_d", model.parse_trending_date("trending_date")).join(ids, "video_id", "left")
-    joined = F.col("_j").isNotNull()
-    complete = joined & F.col("_d").isNotNull() & F.col("views").isNotNull()
-    return rows.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows_read"), F.count_if(F.col("_d").isNotNull()).alias("valid_dates"),
-        F.count_if(joined).alias("joined"), F.count_if(complete).alias("complete"),
-        F.count_distinct(F.when(complete, F.struct("video_id", "_d"))).alias("fact_keys"),
-        F.count_distinct("video_id").alias("videos"))
+    return reports.load_funnel(b.accepted, b.video_keys)
 
 
 def record_trace(spark: SparkSession, data_dir: str) -> DataFrame:

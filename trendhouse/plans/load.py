@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendhouse.functions.text import parse_trending_date
 from trendhouse.operators.materialize import materialize, persist_fresh
+from trendhouse.operators.keys import max_key
 from trendhouse.plans import model
-from trendhouse.plans.quality import accepted_rows, file_quarantine
+from trendhouse.plans.quality import accepted_rows, duplicate_keys, file_quarantine, null_key_rows, orphans
+from trendhouse.plans.reports import load_funnel
 from trendhouse.schemas import LOAD_ORDER, REPORT, TABLES
 from trendhouse.sources.warehouse import Warehouse
 
@@ -108,9 +111,11 @@ def report_frame(spark: SparkSession, rows: list[tuple[str, int, int]]) -> DataF
 
 @dataclass
 class LoadResult:
+    """Rows per table before and after, and what the load noted down of its files."""
+
     report: DataFrame
-    quarantine: DataFrame
-    fk_rejected: DataFrame | None = None
+    rejected: DataFrame
+    files: DataFrame
 
 
 def load_dimensions(staged: DataFrame, wh: Warehouse, loaded_at: dt.datetime = model.DEFAULT_LOADED_AT,
@@ -169,6 +174,33 @@ def load_facts(accepted: DataFrame, wh: Warehouse,
     return ("fact_views", before, added), fk_rejected
 
 
+class BrokenKeys(RuntimeError):
+    """A stored table has rows that share or lack a key, or that refer to rows that don't exist."""
+
+
+def check_keys(wh: Warehouse, last_video: int = 0, first: dt.date | None = None, last: dt.date | None = None,
+               fact_key: list[str] | None = None) -> None:
+    """Raise :class:`BrokenKeys` unless keys are unique and all links of loaded rows resolve.
+
+    Loaded are videos with keys above ``last_video`` and facts of a known source; rows that a warehouse was
+    seeded with may have had broken links before.  Of the facts, only the months from ``first`` to ``last``
+    are read.
+    """
+    tables = {t: wh.read(t) for t in DIMENSIONS} | {"fact_views": wh.facts(first, last)}
+    loaded = tables | {"dim_video": tables["dim_video"].where(F.col("video_sk") > last_video),
+                       "fact_views": tables["fact_views"].where("source_file IS NOT NULL")}
+    problems = []
+    for name, rows in tables.items():
+        key = fact_key if fact_key and name == "fact_views" else list(TABLES[name].primary_key)
+        problems.append((f"{name}: repeated key", duplicate_keys(rows, key)))
+        problems.append((f"{name}: missing key", rows.where(null_key_rows(rows, key))))
+        for column, (parent, parent_key) in TABLES[name].foreign_keys.items():
+            problems.append((f"{name}.{column}: not in {parent}", orphans(loaded[name], column, tables[parent], parent_key)))
+    found = reduce(DataFrame.union, [rows.select(F.lit(text)).limit(1) for text, rows in problems]).collect()
+    if found:
+        raise BrokenKeys("; ".join(sorted(row[0] for row in found)))
+
+
 def load_warehouse(staged: DataFrame, wh: Warehouse, loaded_at: dt.datetime = model.DEFAULT_LOADED_AT,
                    gate: str = "batch", fact_key: list[str] | None = None,
                    tables: list[str] | None = None) -> LoadResult:
@@ -176,19 +208,31 @@ def load_warehouse(staged: DataFrame, wh: Warehouse, loaded_at: dt.datetime = mo
 
     Files with unconvertible values are quarantined and add nothing.  Every
     write is an insert of absent keys only; a rerun adds nothing, and a rerun
-    after an interruption completes the load.
+    after an interruption completes the load.  The warehouse notes down the
+    rejected files with the reason and how the rows of the others fared.  At
+    the end, keys and links are checked in all that the load may have changed.
     """
     tables = tables or LOAD_ORDER
     wh.create()
+    last_video = max_key(wh.read("dim_video"), "video_sk")
     counts, accepted, quarantine = load_dimensions(staged, wh, loaded_at, gate)
     fk_rejected = None
+    rejected = quarantine.select("source_file", "bad_rows", "reason")
     if "fact_views" in tables:
         fact_counts, fk_rejected = load_facts(accepted, wh, fact_key)
         counts.append(fact_counts)
+        rejected = rejected.union(fk_rejected.select("source_file", "orphan_rows", F.lit("dates missing from the date dimension")))
+    when = F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at")
+    wh.log("rejected_files", rejected.select(when, "*"))
+    wh.log("loaded_files", load_funnel(accepted, wh.read("dim_video")).select(when, "*"))
+    day = parse_trending_date("trending_date")
+    check_keys(wh, last_video, *accepted.agg(F.min(day), F.max(day)).first(), fact_key)
     spark = staged.sparkSession
     report = report_frame(spark, [c for c in counts if c[0] in tables])
     accepted.unpersist()
-    return LoadResult(report, quarantine, fk_rejected)
+    quarantine.unpersist()
+    return LoadResult(report, wh.read_log("rejected_files").where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz")),
+                      wh.read_log("loaded_files").where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz")))
 
 
 def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:

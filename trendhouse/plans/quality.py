@@ -48,17 +48,6 @@ def null_key_rows(table: DataFrame, key: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
 
 
-def key_stats(table: DataFrame, key: list[str], primary: bool) -> DataFrame:
-    """One row: number of duplicated key values, rows sharing a key, rows with a null key."""
-    dup = duplicate_keys(table, key).agg(
-        F.count(F.lit(1)).alias("duplicate_keys"),
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("duplicate_rows"))
-    nulls = table.agg(F.count_if(null_key_rows(table, key)).alias("null_keys"))
-    if not primary:
-        nulls = nulls.select(F.lit(0).cast("bigint").alias("null_keys"))
-    return dup.crossJoin(nulls)
-
-
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows with a non-null foreign key missing from the parent."""
     return (child.where(F.col(fk).isNotNull())

@@ -217,6 +217,17 @@ def daily_country_chart(accepted: DataFrame, top: int = 10) -> DataFrame:
                         F.when(F.col("_before.date") == F.date_sub("date", 1), F.col("_before.rank")).alias("previous_rank"))
 
 
+def load_funnel(accepted: DataFrame, videos: DataFrame) -> DataFrame:
+    """Per accepted file: rows read, with a valid date, joined to a video and complete; fact keys and videos."""
+    known = videos.where("video_id IS NOT NULL").select("video_id", F.lit(True).alias("_joined"))
+    rows = accepted.withColumn("_date", parse_trending_date("trending_date")).join(known, "video_id", "left")
+    complete = F.col("_joined") & F.col("_date").isNotNull() & F.col("views").isNotNull()
+    return rows.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count("_date").alias("valid_dates"), F.count("_joined").alias("joined"),
+        F.count_if(complete).alias("complete"), F.count_distinct(F.when(complete, F.struct("video_id", "_date"))).alias("fact_keys"),
+        F.count_distinct("video_id").alias("videos"))
+
+
 def late_rows_report(accepted: DataFrame) -> DataFrame:
     rows = dated(accepted).withColumn("_lag", F.date_diff("snapshot_date", "date"))
     late = F.col("_lag") > 1

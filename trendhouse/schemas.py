@@ -167,3 +167,10 @@ REPORT = T.StructType([
     T.StructField("rows_added", T.LongType()),
     T.StructField("rows_after", T.LongType()),
 ])
+
+# What a load notes down for each file: why it was rejected, or how its rows fared.
+LOAD_LOGS = {
+    "rejected_files": "loaded_at timestamp_ntz, source_file string, bad_rows long, reason string",
+    "loaded_files": "loaded_at timestamp_ntz, source_file string, rows_read long, valid_dates long, joined long, "
+                    "complete long, fact_keys long, videos long",
+}

@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from trendhouse.operators.joins import bounded_broadcast
-from trendhouse.operators.materialize import persist_fresh
+from trendhouse.operators.materialize import materialize, persist_fresh
 from trendhouse.schemas import BAD_FIELDS, STAGED, STAGED_STORED
 
 PARTITION_COLUMNS = ["snapshot_date", "country_code"]
@@ -58,6 +59,22 @@ def write_snapshot(staged: DataFrame, path: str, mode: str = "overwrite") -> Non
         rows.unpersist()
 
 
+def add_to_snapshot(staged: DataFrame, path: str) -> None:
+    """Write staged rows next to what other files of the same drop date and country brought.
+
+    A file that was staged before is replaced.
+    """
+    spark = staged.sparkSession
+    try:
+        stored = read_snapshot(spark, path)
+    except AnalysisException:  # the first drop
+        return write_snapshot(staged, path)
+    others = (stored.join(staged.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_semi")
+              .join(staged.select("source_file").distinct(), "source_file", "left_anti"))
+    # Stored elsewhere first, as their partitions are written again.
+    write_snapshot(staged.unionByName(materialize(others.select(staged.columns), "same-day")), path)
+
+
 def stage_and_keep(staged: DataFrame, path: str) -> DataFrame:
     """Write staged rows as a snapshot and keep them persisted for the jobs that follow.
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from trendhouse.operators.materialize import materialize
-from trendhouse.schemas import FACT_VIEWS, LOAD_ORDER, TABLES
+from trendhouse.schemas import FACT_VIEWS, LOAD_LOGS, LOAD_ORDER, TABLES
 
 FACTS = "fact_views"
 #: The record that a fact was taken from; null where that is not known.
@@ -135,5 +135,17 @@ class Warehouse:
         conformed.unpersist()
         return added
 
+    def log(self, name: str, rows: DataFrame) -> None:
+        """Note down what a load found in each file; the notes of a load that is repeated are kept once."""
+        rows = rows.select(self.read_log(name).columns)
+        rows.join(self.read_log(name), ["loaded_at", "source_file"], "left_anti").write.mode("append").parquet(self.path(name))
+
+    def read_log(self, name: str) -> DataFrame:
+        """Notes of all loads, ``rejected_files`` or ``loaded_files``."""
+        try:
+            return self.spark.read.schema(LOAD_LOGS[name]).parquet(self.path(name))
+        except AnalysisException:  # no load yet
+            return self.spark.createDataFrame([], LOAD_LOGS[name])
+
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.read(t) for t in LOAD_ORDER}
