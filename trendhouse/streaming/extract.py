@@ -2,8 +2,8 @@
 
 The ``binaryFile`` stream source lists new ``*.csv`` files, remembers every
 file it has handed out in its checkpoint, and gives each file to exactly one
-micro-batch.  Each micro-batch runs the same decode, header binding and
-staging as the batch extract and writes its staged rows into its own folder
+micro-batch.  Each micro-batch runs the same header binding and staging
+ as the batch extract and writes its staged rows into its own folder
 ``batch=<id>`` of the staged dataset (partitioned below that by drop date and
 country).  A micro-batch replayed after a failure overwrites its own folder,
 so every file's rows are written once.
@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from trendhouse.operators.materialize import materialize
 from trendhouse.plans.staging import require_category_lists, stage_rows
 from trendhouse.schemas import STAGED_STORED
-from trendhouse.sources.landing import as_raw_rows, decode_files, read_records
+from trendhouse.sources.landing import as_raw_rows, inspect_files, lines_of, read_records
 from trendhouse.sources.staged import write_snapshot
 from trendhouse.streaming.facts import MAX_FILE_AGE
 
@@ -39,8 +39,9 @@ def start_extract(spark: SparkSession, landing: str, lists: DataFrame, staged_pa
               .load(landing))
 
     def stage_batch(files: DataFrame, batch_id: int) -> None:
-        records = read_records(spark, decode_files(files), f"{checkpoint}/decoded/batch={batch_id}")
-        raw = as_raw_rows(records)
+        # Names of the files of this batch; what is in them is read in tasks.
+        paths = [row.path for row in files.select("path").collect()]
+        raw = as_raw_rows(read_records(spark, inspect_files(lines_of(spark).text(paths))))
         require_category_lists(raw, lists)
         write_snapshot(stage_rows(raw, lists), f"{staged_path}/batch={batch_id}", mode="overwrite")
 
