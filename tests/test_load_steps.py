@@ -72,7 +72,7 @@ def test_broken_keys_are_found(spark):
     check_keys(wh)
     facts = spark.createDataFrame([(7, day, 1, "f", 1), (7, day, 2, "f", 2)], "video_sk long, trending_date date, views long, source_file string, source_row long")
     wh.append("fact_views", facts)
-    with pytest.raises(BrokenKeys, match="fact_views.video_sk: not in dim_video; fact_views: repeated key"):
+    with pytest.raises(BrokenKeys, match="fact_views.video_sk: not in dim_video; fact_views: missing or repeated key"):
         check_keys(wh)
     check_keys(wh, 0, dt.date(2025, 5, 1), dt.date(2025, 5, 2))
 

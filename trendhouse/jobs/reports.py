@@ -20,8 +20,8 @@ def daily_views_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def video_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = loaded_tables(spark, data_dir, "fact_views", "dim_video")
-    return reports.video_trend_summary(t["fact_views"], t["dim_video"])
+    b = common.batch(spark, data_dir)
+    return reports.video_trend_summary(b.loaded("fact_views"), b.video_keys)
 
 
 def views_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:

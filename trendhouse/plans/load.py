@@ -13,7 +13,7 @@ from trendhouse.functions.text import parse_trending_date
 from trendhouse.operators.materialize import materialize, persist_fresh
 from trendhouse.operators.keys import max_key
 from trendhouse.plans import model
-from trendhouse.plans.quality import accepted_rows, duplicate_keys, file_quarantine, null_key_rows, orphans
+from trendhouse.plans.quality import accepted_rows, file_quarantine, null_key_rows, orphans
 from trendhouse.plans.reports import load_funnel
 from trendhouse.schemas import LOAD_ORDER, REPORT, TABLES
 from trendhouse.sources.warehouse import Warehouse
@@ -46,7 +46,7 @@ class LoadBatch:
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return file_quarantine(self.staged)
+        return persist_fresh(file_quarantine(self.staged))
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -123,8 +123,8 @@ def load_dimensions(staged: DataFrame, wh: Warehouse, loaded_at: dt.datetime = m
                     quarantine: DataFrame | None = None) -> tuple[list[tuple[str, int, int]], DataFrame, DataFrame]:
     """Append new channels, categories, videos and dates; parents first, each re-read after writing."""
     if accepted is None:
-        quarantine = persist_fresh(file_quarantine(staged))
-        accepted = persist_fresh(accepted_rows(staged, quarantine))
+        quarantine = materialize(file_quarantine(staged), "rejected-files")
+        accepted = accepted_rows(staged, quarantine)
     counts = []
     before_categories = wh.read("dim_category")
 
@@ -192,8 +192,8 @@ def check_keys(wh: Warehouse, last_video: int = 0, first: dt.date | None = None,
     problems = []
     for name, rows in tables.items():
         key = fact_key if fact_key and name == "fact_views" else list(TABLES[name].primary_key)
-        problems.append((f"{name}: repeated key", duplicate_keys(rows, key)))
-        problems.append((f"{name}: missing key", rows.where(null_key_rows(rows, key))))
+        shared = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("copies"))
+        problems.append((f"{name}: missing or repeated key", shared.where((F.col("copies") > 1) | null_key_rows(rows, key))))
         for column, (parent, parent_key) in TABLES[name].foreign_keys.items():
             problems.append((f"{name}.{column}: not in {parent}", orphans(loaded[name], column, tables[parent], parent_key)))
     found = reduce(DataFrame.union, [rows.select(F.lit(text)).limit(1) for text, rows in problems]).collect()
@@ -229,8 +229,6 @@ def load_warehouse(staged: DataFrame, wh: Warehouse, loaded_at: dt.datetime = mo
     check_keys(wh, last_video, *accepted.agg(F.min(day), F.max(day)).first(), fact_key)
     spark = staged.sparkSession
     report = report_frame(spark, [c for c in counts if c[0] in tables])
-    accepted.unpersist()
-    quarantine.unpersist()
     return LoadResult(report, wh.read_log("rejected_files").where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz")),
                       wh.read_log("loaded_files").where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz")))
 

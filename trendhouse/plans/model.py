@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trendhouse.functions.text import iso_to_utc, parse_trending_date, weekday_name
 from trendhouse.operators.dedup import first_per_key
-from trendhouse.operators.joins import anti_join
+from trendhouse.operators.joins import anti_join, bounded_broadcast
 from trendhouse.operators.keys import max_key, number_by_key
 from trendhouse.schemas import SOURCE_ORDER, TABLES
 
@@ -72,11 +72,11 @@ def named_category_ids(accepted: DataFrame) -> DataFrame:
 def gate_batch(accepted: DataFrame, known_categories: DataFrame) -> DataFrame:
     """Rows whose category is stored or named anywhere in the batch (``known_categories``).
 
-    Lookup sides here are small dimensions; adaptive execution broadcasts them
-    once their measured shuffle size is under its threshold, else they shuffle.
+    Categories are few, so that they are sent to all tasks; shuffling the rows by
+    category would put a third of them into one task.
     """
     known = known_categories.select(F.col("category_id").cast("int").alias("category_id")).distinct()
-    return accepted.join(known, "category_id", "left_semi")
+    return accepted.join(bounded_broadcast(known), "category_id", "left_semi")
 
 
 def gate_arrival(accepted: DataFrame, stored_categories: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendhouse.functions.text import is_missing
+from trendhouse.operators.joins import bounded_broadcast
 from trendhouse.schemas import BAD_FIELDS
 
 
@@ -31,10 +32,10 @@ def file_quarantine(staged: DataFrame) -> DataFrame:
 def accepted_rows(staged: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Staged rows of files that are not quarantined.
 
-    The quarantine list holds one row per rejected file, so adaptive execution
-    can broadcast it and the staged rows are not shuffled.
+    The quarantine list holds one row per rejected file.  It is sent to all tasks
+    if it is short enough, so that the staged rows, which are wide, are not shuffled.
     """
-    return staged.join(quarantine.select("source_file"), "source_file", "left_anti")
+    return staged.join(bounded_broadcast(quarantine.select("source_file")), "source_file", "left_anti")
 
 
 def duplicate_keys(table: DataFrame, key: list[str]) -> DataFrame:
