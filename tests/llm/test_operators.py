@@ -11,7 +11,7 @@ from trendhouse.llm import jobs
 from trendhouse.llm.components import components
 from trendhouse.llm.decontamination import drop_contaminated, find_contamination
 from trendhouse.llm.fingerprints import entropy_rarity, fingerprint_texts
-from trendhouse.llm.language_id import SLACK, identify_language, train_language_models
+from trendhouse.llm.language_id import SLACK, identify_language, keep_known_languages, train_language_models
 from trendhouse.llm.line_dedup import deduplicate_lines
 from trendhouse.llm.packing import best_fit_plan, pack_documents
 from trendhouse.llm.pseudonyms import pseudonymize
@@ -101,6 +101,33 @@ def test_line_dedup_misses_no_similar_line(spark):
     assert kept == set(group)
 
 
+def test_line_dedup_finds_inserted_and_deleted_words_and_lines_of_one_template(spark):
+    """Also a line of four words with a fifth added, and lines that differ only in a name."""
+    rng, lines = random.Random(8), ["one two three four", "one two extra three four"]
+    for size in (10, 25, 60):
+        base = ["".join(rng.choices("abcdefgh", k=7)) for _ in range(size)]
+        shorter = [word for place, word in enumerate(base) if place % 6 != 3]
+        longer = [word for place, old in enumerate(base) for word in ([old, "more"] if place % 6 == 3 else [old])]
+        lines += [" ".join(base), " ".join(shorter), " ".join(longer)]
+    names = ["".join(rng.choices("abcdefgh", k=9)) for _ in range(300)]
+    lines += [f"this work is given to {name} under the terms of the public licence" for name in names]
+    kept = deduplicate_lines(documents(spark, list(enumerate(lines)))).where("text <> ''").collect()
+    assert {r.doc_id for r in kept} == {0, 2, 5, 8, 11}
+
+
+def test_contaminated_documents_without_id_go(spark):
+    passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
+    docs = documents(spark, [(None, f"before {passage} after"), (None, "clean"), (3, None), (3, passage), (4, "")])
+    benchmark = spark.createDataFrame([("q1", passage)], "item_id string, text string")
+    kept = drop_contaminated(docs, benchmark).select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, kept))) == ["(3, None)", "(4, '')", "(None, 'clean')"]
+
+
+def test_documents_stay_if_no_language_is_known(spark):
+    docs = documents(spark, [(1, "some text"), (2, None)])
+    assert keep_known_languages(docs, None).count() == 2
+
+
 def test_line_dedup_links_lines_that_differ_from_the_first(spark):
     """All lines share a word pair, but each is similar to one other only."""
     rng, rows = random.Random(5), []

@@ -148,6 +148,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, length: int = WIND
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Documents without any benchmark window, all columns as they are."""
-    hit = find_contamination(docs, benchmark).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without any benchmark window, all columns as they are.
+
+    Rows are told apart by a hash of their text, so that they need no id and may share one.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    hit = find_contamination(texts, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("found")).distinct()
+    return docs.join(hit, F.xxhash64(docs["text"]) == hit["found"], "left_anti")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,7 +57,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document stands in the packed training sequences."""
     pieces = materialize(token_pieces(table(spark, data_dir, "documents"), word_vocabulary()), "token-pieces")
-    return pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+    packed = pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
+    return packed.withColumn("length", F.col("length").cast("long"))
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +92,12 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with personal data replaced; set ``trendhouse.pseudonym.key`` to a secret of your own."""
-    return pseudonymize(table(spark, data_dir, "documents"), spark.conf.get("trendhouse.pseudonym.key", "unset"))
+    """All documents with personal data replaced, by the secret in the setting ``trendhouse.pseudonym.key``.
+
+    Without that setting each run makes a secret of its own, and nobody can undo its pseudonyms.
+    """
+    key = spark.conf.get("trendhouse.pseudonym.key", None) or secrets.token_hex(32)
+    return pseudonymize(table(spark, data_dir, "documents"), key)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

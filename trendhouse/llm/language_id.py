@@ -242,12 +242,16 @@ def identify_language(docs: DataFrame, models: LanguageModels | None) -> DataFra
 
 
 def keep_known_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
-    """``docs`` without rejected texts, and with the language found in ``lang``; rows need no id."""
+    """``docs`` without rejected texts, and with the language found in ``lang``; rows need no id.
+
+    Without models nothing can be rejected, and all rows stay as they are.
+    """
+    if not models:
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [shared.value.predict(text) if shared.value else ("und", 0.0, None, True)
-                 for text in batch.column("text").to_pylist()]
+        found = [shared.value.predict(text) for text in batch.column("text").to_pylist()]
         columns = dict(zip(batch.schema.names, batch.columns)) | {"lang": pa.array([one[0] for one in found], pa.string())}
         return pa.RecordBatch.from_pydict(columns).filter(pa.array([not one[3] for one in found], pa.bool_()))
 
