@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from trendhouse.llm import jobs
+from trendhouse.llm import jobs, similar_documents as similarity
 from trendhouse.llm.components import components
 from trendhouse.llm.decontamination import drop_contaminated, find_contamination
 from trendhouse.llm.fingerprints import entropy_rarity, fingerprint_texts
@@ -258,6 +258,25 @@ def test_pipeline_stages_keep_documents_without_id(spark):
         assert stage(spark, docs, "").where("doc_id IS NULL").count() == 1
 
 
+def test_families_that_take_turns(spark, monkeypatch):
+    """Two families with a turn for each half of the centres."""
+    monkeypatch.setattr(similarity, "TURN_MEMBERS", 1)
+    monkeypatch.setattr(similarity, "MOST_TURNS", 2)
+    one, other = words(60, 1), words(60, 2)
+    rows = [(n, " ".join([*(one if n % 2 else other), f"end{n}"])) for n in range(12)]
+    found = {r.doc_id: r.component_id for r in similar_documents(documents(spark, rows)).collect()}
+    assert found == {n: n % 2 for n in range(12)}
+
+
+def test_segments_are_shuffled_once(spark, copies):
+    texts = documents(spark, [row for row in copies if row[0] is not None and row[0] < 900])
+    families = similarity._families(texts, 5, 80)
+    assert families.count() > 0 and len(families.collect()) > 0
+    plan = families._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("Initial Plan")[0]
+    assert "ReusedExchange" in final and final.count("MapInArrow") == 1
+
+
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents(spark, copies, length, percent):
     sets = {}
