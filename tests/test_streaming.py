@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from trendhouse.schemas import RAW_FIELDS
 from trendhouse.streaming.counts import daily_counts, start_daily_counts
+from trendhouse.streaming.facts import unseen
 
 NOW = time.time()
 
@@ -41,3 +42,12 @@ def test_counts_with_future_dates_and_late_files(spark):
     assert counts() == {"2025-05-01": (4, 2), "2025-12-04": (1, 1), "2025-05-02": (1, 1)}
     land(source, "USvideos_2025_04_01_a.csv", [("e", "25.01.05")], age_days=40)
     assert counts()["2025-05-01"] == (5, 3)
+
+
+def test_known_facts_do_not_pass_through_the_driver(spark):
+    facts = "video_sk long, trending_date date"
+    first = spark.createDataFrame([(1, dt.date(2025, 5, 1)), (2, dt.date(2025, 5, 1))], facts)
+    seen = spark.createDataFrame([(1, dt.date(2025, 5, 1))], facts)
+    new = unseen(first, seen)
+    assert [row.video_sk for row in new.collect()] == [2]
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()

@@ -19,11 +19,11 @@ from pyspark.sql.utils import AnalysisException
 
 from trendhouse.operators.dedup import first_per_key
 from trendhouse.operators.joins import anti_join
-from trendhouse.operators.materialize import materialize
+from trendhouse.operators.materialize import materialize, persist_fresh
 from trendhouse.plans import model
 from trendhouse.plans.quality import accepted_rows, file_quarantine
 from trendhouse.plans.staging import stage_rows
-from trendhouse.schemas import FACT_VIEWS, RAW_ROWS
+from trendhouse.schemas import BAD_FIELDS, FACT_VIEWS, RAW_ROWS
 
 # The source passes over files that are older than the newest one by more than this.
 MAX_FILE_AGE = "3650d"
@@ -44,6 +44,15 @@ def read_sink(spark: SparkSession, sink: str) -> DataFrame:
         return spark.createDataFrame([], SINK_SCHEMA)
 
 
+def unseen(first: DataFrame, seen: DataFrame) -> DataFrame:
+    """Facts whose key is not among ``seen``.
+
+    Known keys grow with the warehouse.  Sending them to all tasks in every micro-batch would pass them
+    through the driver each time, so they are shuffled.
+    """
+    return anti_join(first, seen.hint("merge"), model.FACT_KEY)
+
+
 def start_fact_load(spark: SparkSession, source: str, lists: DataFrame, videos: DataFrame,
                     stored_facts: DataFrame, sink: str, checkpoint: str,
                     files_per_batch: int = 200, available_now: bool = True) -> StreamingQuery:
@@ -53,22 +62,25 @@ def start_fact_load(spark: SparkSession, source: str, lists: DataFrame, videos:
     ``stored_facts`` the fact table whose keys are never written again.
     """
     lists = materialize(lists, "category-lists")
-    lookup = materialize(model.video_lookup(videos), "video-lookup")
+    # Shuffled like the known keys, see ``unseen``.
+    lookup = materialize(model.video_lookup(videos), "video-lookup").hint("merge")
     stored_keys = materialize(stored_facts.select(*model.FACT_KEY), "stored-keys")
 
     def load_batch(raw: DataFrame, batch_id: int) -> None:
-        staged = stage_rows(raw, lists, keep=("file_modified",))
+        # Kept while the batch lasts, as both the check of the files and the load read it.
+        staged = persist_fresh(stage_rows(raw, lists, keep=("file_modified",)).select(
+            *ARRIVAL_ORDER, "country_code", "video_id", "trending_date", *model.MEASURES, BAD_FIELDS))
         accepted = accepted_rows(staged, file_quarantine(staged))
         complete = model.complete_rows(accepted, lookup)
         first = materialize(first_per_key(complete, model.FACT_KEY, ARRIVAL_ORDER,
                                           model.MEASURES + ["country_code"]), "stream-candidates")
+        staged.unpersist()
         earlier = read_sink(spark, sink).where(F.col("batch") < batch_id).select(*model.FACT_KEY)
         low, high = first.agg(F.min("trending_date"), F.max("trending_date")).first()
         seen = stored_keys.unionByName(earlier)
         if low is not None:
             seen = seen.where(F.col("trending_date").between(low, high))
-        new = anti_join(first, seen, model.FACT_KEY)
-        model.conform("fact_views", new).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        model.conform("fact_views", unseen(first, seen)).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
     writer = (raw_stream(spark, source, files_per_batch).writeStream.foreachBatch(load_batch)
               .option("checkpointLocation", checkpoint))
