@@ -138,6 +138,17 @@ def test_line_dedup_links_lines_that_differ_from_the_first(spark):
     assert {r.doc_id for r in kept} == set(range(0, 24, 2))
 
 
+def test_line_dedup_compares_all_lines_of_a_common_part(spark):
+    """Similar lines share nothing but an opening that all other lines have as well."""
+    rng, rows = random.Random(6), []
+    word = lambda: "".join(rng.choices("abcdefgh", k=7))
+    for n in range(40):
+        one, two = word(), word()
+        rows += [(2 * n + k, f"all of these lines start alike {word()} {one} {word()} {two}") for k in range(2)]
+    kept = deduplicate_lines(documents(spark, rows)).where("text <> ''").collect()
+    assert {r.doc_id for r in kept} == set(range(0, 80, 2))
+
+
 def test_packing(spark):
     docs = [*((n, " ".join(words(n * 17, n))) for n in range(1, 40)), *ODD]
     vocabulary = jobs.word_vocabulary(os.environ["TOKENIZER_DIR"])
