@@ -12,11 +12,12 @@ so every file's rows are written once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from trendhouse.operators.materialize import materialize
+from trendhouse.operators.materialize import discard, materialize
 from trendhouse.plans.staging import require_category_lists, stage_rows
 from trendhouse.schemas import STAGED_STORED
 from trendhouse.sources.landing import as_raw_rows, inspect_files, lines_of, read_records
@@ -41,9 +42,12 @@ def start_extract(spark: SparkSession, landing: str, lists: DataFrame, staged_pa
     def stage_batch(files: DataFrame, batch_id: int) -> None:
         # Names of the files of this batch; what is in them is read in tasks.
         paths = [row.path for row in files.select("path").collect()]
-        raw = as_raw_rows(read_records(spark, inspect_files(lines_of(spark).text(paths))))
-        require_category_lists(raw, lists)
+        # Kept, as each use would read the files to their ends again.
+        inspected = materialize(inspect_files(lines_of(spark).text(paths)), "landed-files")
+        raw = as_raw_rows(read_records(spark, inspected))
+        require_category_lists(raw, lists, inspected.select(F.col("source_file").alias("file_name")))
         write_snapshot(stage_rows(raw, lists), f"{staged_path}/batch={batch_id}", mode="overwrite")
+        discard(inspected)
 
     writer = (stream.writeStream.foreachBatch(stage_batch)
               .option("checkpointLocation", f"{checkpoint}/source"))
